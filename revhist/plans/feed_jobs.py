@@ -18,3 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def feed_rank_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Contributors of the change feed ranked by distinct revisions."""
     return feed.feed_rank_contributors(read_table(spark, folder, "revision_feed"))
+
+
+# Reference SQL (DuckDB) for feed_rank_contributors over the same table.
+FEED_RANK_CONTRIBUTORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, contributor) AS BIGINT) AS rank,
+       contributor, CAST(n AS BIGINT) AS revisions
+FROM (
+    SELECT contributor, count(*) AS n FROM (
+        SELECT DISTINCT wiki, rev_id, coalesce(user_name, user_ip, '') AS contributor FROM revision_feed
+    ) GROUP BY contributor
+)
+"""

@@ -206,11 +206,19 @@ def load_revisions(
     """
     records = page_records(spark, path).where(has_element(F.col("value"), "revision"))
     value = F.col("value")
-    exploded = records.select(
+    # Parse the page fields and cut out the revision elements before exploding, so
+    # the exploded rows carry small columns instead of the whole page record.
+    parsed = records.select(
         *(["file"] if keep_file else []),
         parse_id(element_text(value, "id"), "page id").alias("aid"),
         element_text(value, "title").alias("title"),
-        F.posexplode(elements(value, "revision")).alias("pos", "_rev"),
+        elements(value, "revision").alias("_revs"),
+    )
+    exploded = parsed.select(
+        *(["file"] if keep_file else []),
+        "aid",
+        "title",
+        F.posexplode("_revs").alias("pos", "_rev"),
     )
     rev = F.col("_rev")
     return exploded.select(
