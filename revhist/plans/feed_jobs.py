@@ -30,3 +30,12 @@ FROM (
     ) GROUP BY contributor
 )
 """
+
+
+def bot_account_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Bot scores for every named account of the feed, learned from the account labels."""
+    from revhist.operators.classify import bot_account_scores
+
+    feed_table = read_table(spark, folder, "revision_feed")
+    flags = read_table(spark, folder, "account_flags")
+    return bot_account_scores(feed_table, flags)
