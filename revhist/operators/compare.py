@@ -19,31 +19,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revhist.functions.times import year_in
-from revhist.operators.activity import _sorted_revisions
 
 Predicate = Callable[[Column], Column]
 
 
-def _by_contributor(revisions: DataFrame, name: str) -> DataFrame:
-    return revisions.groupBy("contributor").agg(
-        _sorted_revisions(["ts", "rid"]).alias(name)
-    )
+def _sorted_side(side: int, name: str) -> Column:
+    """Revisions of one side, sorted by ``ts`` then ``rid``; ``[]`` when it has none."""
+    keyed = F.when(F.col("_side") == side, F.struct("ts", "rid", "contributor"))
+    return F.transform(
+        F.sort_array(F.collect_list(keyed)),
+        lambda s: F.struct(s.getField("rid").alias("rid"), s.getField("contributor").alias("contributor"),
+                           s.getField("ts").alias("ts")),
+    ).alias(name)
 
 
 def cogroup_by_contributor(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each contributor of either dump with its revisions on both sides.
 
-    A side without revisions is an empty array, never null. Lists are sorted by
-    ``ts``, then ``rid``.
+    One aggregation over both sides tagged with their side: a side without
+    revisions is an empty array, never null, and no join is needed.
     """
-    empty = F.array().cast("array<struct<rid:bigint,contributor:string,ts:timestamp>>")
-    joined = _by_contributor(left, "left_revisions").join(
-        _by_contributor(right, "right_revisions"), "contributor", "full"
-    )
-    return joined.select(
-        "contributor",
-        F.coalesce("left_revisions", empty).alias("left_revisions"),
-        F.coalesce("right_revisions", empty).alias("right_revisions"),
+    cols = ["rid", "contributor", "ts"]
+    tagged = left.select(*cols, F.lit(0).alias("_side")).unionByName(right.select(*cols, F.lit(1).alias("_side")))
+    return tagged.groupBy("contributor").agg(
+        _sorted_side(0, "left_revisions"), _sorted_side(1, "right_revisions")
     )
 
 
@@ -70,9 +69,23 @@ def any_in_year(year: int, zone: str = "UTC") -> Predicate:
     return lambda revisions: F.exists(revisions, lambda r: year_in(r.getField("ts"), zone) == year)
 
 
+def side_flags(left: DataFrame, right: DataFrame, keys: list[str], mark: Column | None = None) -> DataFrame:
+    """Per key: whether it occurs in ``left`` and whether in ``right`` (rows where ``mark`` holds).
+
+    Both sides are tagged and unioned, then aggregated once: every task keeps one
+    row per key it saw, so only those rows are shuffled and no join is needed.
+    """
+    keep = F.lit(True) if mark is None else mark
+    tagged = left.select(*keys, keep.alias("_l"), F.lit(False).alias("_r")).unionByName(
+        right.select(*keys, F.lit(False).alias("_l"), keep.alias("_r"))
+    )
+    return tagged.groupBy(*keys).agg(F.max("_l").alias("in_left"), F.max("_r").alias("in_right"))
+
+
 def shared_contributors(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct contributors with at least one revision in each dump."""
-    return left.select("contributor").intersect(right.select("contributor"))
+    flags = side_flags(left, right, ["contributor"])
+    return flags.where(F.col("in_left") & F.col("in_right")).select("contributor")
 
 
 def shared_contributors_in_year(
@@ -88,26 +101,20 @@ def shared_contributors_in_year(
 def shared_contributors_by_year(left: DataFrame, right: DataFrame, zone: str = "UTC") -> DataFrame:
     """For every year with a revision in either dump, contributors active that year in both."""
     def years(df: DataFrame) -> DataFrame:
-        return df.select(year_in(F.col("ts"), zone).alias("year"), "contributor").distinct()
+        return df.select(year_in(F.col("ts"), zone).alias("year"), "contributor")
 
-    lefty, righty = years(left), years(right)
-    both = lefty.join(righty, ["year", "contributor"]).groupBy("year").agg(
-        F.count(F.lit(1)).alias("shared")
-    )
-    all_years = lefty.select("year").union(righty.select("year")).distinct()
-    return all_years.join(both, "year", "left").select(
-        "year", F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared")
+    flags = side_flags(years(left), years(right), ["year", "contributor"])
+    return flags.groupBy("year").agg(
+        F.count_if(F.col("in_left") & F.col("in_right")).alias("shared")
     )
 
 
 def contributor_side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Revision counts of every contributor in each dump, 0 when absent."""
-    def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("contributor").agg(F.count(F.lit(1)).alias(name))
-
-    joined = counts(left, "left_revisions").join(counts(right, "right_revisions"), "contributor", "full")
-    return joined.select(
-        "contributor",
-        F.coalesce("left_revisions", F.lit(0)).cast("bigint").alias("left_revisions"),
-        F.coalesce("right_revisions", F.lit(0)).cast("bigint").alias("right_revisions"),
+    """Revision counts of every contributor in each dump, 0 when absent (one aggregation)."""
+    tagged = left.select("contributor", F.lit(0).alias("_side")).unionByName(
+        right.select("contributor", F.lit(1).alias("_side"))
+    )
+    return tagged.groupBy("contributor").agg(
+        F.count_if(F.col("_side") == 0).alias("left_revisions"),
+        F.count_if(F.col("_side") == 1).alias("right_revisions"),
     )
