@@ -173,3 +173,38 @@ def with_site_zone(revisions: DataFrame, sites: DataFrame) -> DataFrame:
     The site table has one row per dump, so it is broadcast.
     """
     return revisions.join(F.broadcast(sites.select("dump", "time_zone")), "dump")
+
+
+# Contributor strings that are IP addresses: dotted IPv4, or IPv6 in hex groups.
+IP_PATTERN = r"^([0-9]{1,3}\.){3}[0-9]{1,3}$|^[0-9A-Fa-f]{0,4}(:[0-9A-Fa-f]{0,4}){2,7}$"
+
+
+def contributor_kind() -> Column:
+    """``anonymous`` for an IP address, ``deleted`` for ``""``, else ``account``."""
+    c = F.col("contributor")
+    return F.when(c == "", "deleted").when(c.rlike(IP_PATTERN), "anonymous").otherwise("account")
+
+
+def anonymous_share_per_year(revisions: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per year: revisions, and how many came from IP addresses, accounts and deleted names."""
+    kind = contributor_kind()
+    return with_year(revisions, zone).groupBy("year").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.count_if(kind == "anonymous").alias("anonymous"),
+        F.count_if(kind == "account").alias("accounts"),
+        F.count_if(kind == "deleted").alias("deleted"),
+        (F.count_if(kind == "anonymous") / F.count(F.lit(1))).alias("anonymous_share"),
+    )
+
+
+def contributor_activity_span(revisions: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per contributor: revisions, first and last revision time, and distinct active years.
+
+    One aggregation; the distinct years come from a small per-contributor set.
+    """
+    return with_year(revisions, zone).groupBy("contributor").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.size(F.collect_set("year")).cast("bigint").alias("active_years"),
+    )

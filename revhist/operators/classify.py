@@ -67,13 +67,14 @@ def labelled(features: DataFrame, flags: DataFrame) -> DataFrame:
 
 def bot_account_scores(feed: DataFrame, flags: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``wiki, user_name, p_bot, is_bot`` for every named account of the feed."""
-    features = account_features(feed)
+    # One small row per account; stored once so training and scoring share it.
+    features = account_features(feed).checkpoint(eager=True)
     train = labelled(features, flags).where(~held_out(F.col("user_name")))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=200),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
         ]
     )
     model = pipeline.fit(train)

@@ -39,3 +39,10 @@ def bot_account_classifier(spark: SparkSession, folder: str) -> DataFrame:
     feed_table = read_table(spark, folder, "revision_feed")
     flags = read_table(spark, folder, "account_flags")
     return bot_account_scores(feed_table, flags)
+
+
+def bot_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accounts and the share of them the bot classifier labels correctly."""
+    from revhist.operators.classify import held_out_accuracy
+
+    return held_out_accuracy(bot_account_classifier(spark, folder), read_table(spark, folder, "account_flags"))
