@@ -68,9 +68,9 @@ def corpus_totals(articles: DataFrame) -> DataFrame:
 def article_contributor_total(articles: DataFrame) -> DataFrame:
     """Each article's distinct contributor count, summed over articles.
 
-    A person editing five articles counts five times. This is what the original
-    program reports as its number of "unique contributors";
-    :func:`revhist.operators.activity.unique_contributors` gives the dump-wide count.
+    A person editing five articles counts five times: this is "unique contributors"
+    taken per article; :func:`revhist.operators.activity.unique_contributors` gives
+    the dump-wide count.
     """
     return articles.agg(
         F.coalesce(F.sum(distinct_contributor_count()), F.lit(0)).cast("bigint").alias("total")

@@ -1,8 +1,7 @@
 """Comparing the contributors of two dumps.
 
-The original program cogroups every revision of both dumps by contributor and then
-filters the groups. That is kept as :func:`cogroup_by_contributor` and
-:func:`filter_cogrouped` for callers who want the revision lists. The counting
+Callers who want each contributor's revision lists from both dumps use
+:func:`cogroup_by_contributor` and filter the pairs with :func:`filter_cogrouped`. The counting
 questions never build those lists: each side is first reduced to distinct
 contributor names (a partial aggregate per task), and the two name sets are
 joined, so hot contributors such as bots cost one row per task.

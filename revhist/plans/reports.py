@@ -1,4 +1,4 @@
-"""The original program's three question sets as single result tables.
+"""Three fixed question sets over dumps, each returned as one result table.
 
 Each report is a union of small answers, one row per scalar answer and one row per
 ranked item, so a whole question set comes back as one DataFrame the caller can

@@ -1,4 +1,4 @@
-"""The original program's questions on the two hand-made dumps, with hand-worked answers."""
+"""The dump questions on the two hand-made dumps, with hand-worked answers."""
 
 from __future__ import annotations
 
