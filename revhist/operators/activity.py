@@ -208,3 +208,34 @@ def contributor_activity_span(revisions: DataFrame, zone: str = "UTC") -> DataFr
         F.max("ts").alias("last_ts"),
         F.size(F.collect_set("year")).cast("bigint").alias("active_years"),
     )
+
+
+def identity_reverts(revisions: DataFrame) -> DataFrame:
+    """Revisions that restore an earlier content of their page (an identity revert).
+
+    ``revisions`` carries ``page`` (one parsed article), ``pos`` and the content hash
+    ``sha1``. A revision is a revert when an earlier revision of the same page has
+    the same non-empty hash and the revision just before it has a different one.
+    ``reverted_to_rid`` is the first revision with that content and ``undone`` the
+    number of revisions between the two. The first occurrence of each (page, hash)
+    comes from a grouped ``min``; the previous hash from a per-page window, whose
+    partitions are single pages.
+    """
+    rows = revisions.where(F.col("sha1") != "")
+    first = rows.groupBy("page", "sha1").agg(F.min(F.struct("pos", "rid")).alias("_first"))
+    previous = F.lag("sha1").over(Window.partitionBy("page").orderBy("pos"))
+    with_prev = revisions.withColumn("_prev", previous).where(F.col("sha1") != "")
+    joined = with_prev.join(first, ["page", "sha1"])
+    reverts = joined.where(
+        (F.col("_first.pos") < F.col("pos") - 1) & (F.col("_prev") != F.col("sha1"))
+    )
+    return reverts.select(
+        "aid", "title", "pos", "rid", "contributor", "ts",
+        F.col("_first.rid").alias("reverted_to_rid"),
+        (F.col("pos") - F.col("_first.pos") - 1).cast("int").alias("undone"),
+    )
+
+
+def reverts_per_year(reverts: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Identity reverts per year."""
+    return with_year(reverts, zone).groupBy("year").agg(F.count(F.lit(1)).alias("reverts"))

@@ -196,39 +196,46 @@ def load_articles(
 
 
 def load_revisions(
-    spark: SparkSession, path: str | Sequence[str], *, keep_file: bool = False
+    spark: SparkSession,
+    path: str | Sequence[str],
+    *,
+    keep_file: bool = False,
+    extra: Sequence[str] = (),
+    page_key: bool = False,
 ) -> DataFrame:
     """One row per revision: ``aid, title, pos, rid, contributor, ts``.
 
     Built straight from the records by exploding the revision elements, so each
     field is a column of its own and a query that needs only ``contributor``
     never runs the id and timestamp expressions (Catalyst prunes them).
+
+    ``extra`` names further revision elements (``sha1``, ``comment``, ...) whose
+    text is added as columns of the same names. ``page_key`` adds ``page``, a
+    64-bit hash of the file and the page record, identifying one parsed article.
     """
     records = page_records(spark, path).where(has_element(F.col("value"), "revision"))
     value = F.col("value")
     # Parse the page fields and cut out the revision elements before exploding, so
     # the exploded rows carry small columns instead of the whole page record.
+    front = (["file"] if keep_file else []) + (["page"] if page_key else [])
     parsed = records.select(
         *(["file"] if keep_file else []),
+        *([F.xxhash64("file", "value").alias("page")] if page_key else []),
         parse_id(element_text(value, "id"), "page id").alias("aid"),
         element_text(value, "title").alias("title"),
         elements(value, "revision").alias("_revs"),
     )
-    exploded = parsed.select(
-        *(["file"] if keep_file else []),
-        "aid",
-        "title",
-        F.posexplode("_revs").alias("pos", "_rev"),
-    )
+    exploded = parsed.select(*front, "aid", "title", F.posexplode("_revs").alias("pos", "_rev"))
     rev = F.col("_rev")
     return exploded.select(
-        *(["file"] if keep_file else []),
+        *front,
         "aid",
         "title",
         F.col("pos").cast("int").alias("pos"),
         parse_id(element_text(rev, "id"), "revision id").alias("rid"),
         revision_contributor(rev).alias("contributor"),
         parse_instant(element_text(rev, "timestamp"), "revision timestamp").alias("ts"),
+        *[element_text(rev, name).alias(name) for name in extra],
     )
 
 
