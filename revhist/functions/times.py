@@ -9,7 +9,7 @@ daylight saving included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strict ISO-8601 instant as written in page-history dumps: date, time, optional
@@ -17,17 +17,14 @@ from pyspark.sql import functions as F
 ISO_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
 
 
-def _session_zone() -> str:
-    spark = SparkSession.getActiveSession()
-    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-
-
 def wall_clock(ts: Column, zone: Column | str = "UTC") -> Column:
-    """Local date-time of instant ``ts`` in ``zone``, as a ``timestamp_ntz``."""
+    """Local date-time of instant ``ts`` in ``zone``, as a ``timestamp_ntz``.
+
+    The cast to ``timestamp_ntz`` and the source zone of ``convert_timezone`` both
+    resolve to the session zone, so the two cancel and only ``zone`` remains.
+    """
     zone_col = F.lit(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(
-        F.lit(_session_zone()), zone_col, ts.cast("timestamp_ntz")
-    )
+    return F.convert_timezone(None, zone_col, ts.cast("timestamp_ntz"))
 
 
 def year_in(ts: Column, zone: Column | str = "UTC") -> Column:
