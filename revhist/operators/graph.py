@@ -4,14 +4,15 @@ Two contributors are linked when both revised one article, so an article with
 ``n`` contributors stands for ``n * (n - 1) / 2`` links. Those pairs are never
 built: the graph is kept bipartite, articles on one side and contributors on the
 other, and a contributor's component is found by min-label propagation across it.
-Each round gives every article the smallest label of its contributors and every
-contributor the smallest label of its articles (two grouped ``min`` aggregates,
+Each round gives articles the smallest label of their contributors and
+contributors the smallest label of their articles (grouped ``min`` aggregates,
 partially aggregated in every task, so hot articles and busy accounts cost one
 row per task). Labels start as the contributor's own name, so when no label
-changes the label of a component is its smallest name by code point.
+changes the label of a component is its smallest name by code point. After the
+first round only nodes whose label dropped are propagated.
 
-The label table is checkpointed every round to cut the lineage; rounds needed
-grow with the graph's diameter, which co-editing keeps small.
+Label tables are checkpointed every round to cut the lineage; rounds needed grow
+with the graph's diameter, which co-editing keeps small.
 """
 
 from __future__ import annotations
@@ -35,20 +36,48 @@ def article_edges(articles: DataFrame) -> DataFrame:
     return keyed.where(F.col("contributor") != "").distinct()
 
 
+def _lower(current: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Rows of ``candidates`` (``key, new``) that lower the label in ``current``."""
+    return current.join(candidates, key).where(F.col("new") < F.col("label")).select(
+        key, F.col("new").alias("label")
+    )
+
+
+def _apply(current: DataFrame, moved: DataFrame, key: str) -> DataFrame:
+    updated = current.join(moved.withColumnRenamed("label", "new"), key, "left")
+    return updated.select(key, F.coalesce("new", "label").alias("label"))
+
+
 def coediting_components(articles: DataFrame) -> DataFrame:
-    """``contributor, component, size`` for every contributor other than ``""``."""
+    """``contributor, component, size`` for every contributor other than ``""``.
+
+    The first round computes every article's and contributor's label from all
+    edges. Later rounds start only from the contributors whose label dropped: their
+    articles take the new label if it is lower, and those articles' contributors
+    in turn. Labels only decrease, so when no label drops every component carries
+    its smallest name. Later rounds touch only the edges of changed nodes, which
+    quickly become few.
+    """
     edges = article_edges(articles).checkpoint(eager=True)
-    labels = edges.select("contributor").distinct().withColumn("label", F.col("contributor"))
-    labels = labels.checkpoint(eager=True)
+    article_label = edges.groupBy("article").agg(F.min("contributor").alias("label")).checkpoint(eager=True)
+    labels = (
+        edges.join(article_label, "article")
+        .groupBy("contributor")
+        .agg(F.min("label").alias("label"))
+        .checkpoint(eager=True)
+    )
+    changed = labels.where(F.col("label") < F.col("contributor"))
     for _ in range(MAX_ROUNDS):
-        article_label = edges.join(labels, "contributor").groupBy("article").agg(F.min("label").alias("label"))
-        pulled = edges.join(article_label, "article").groupBy("contributor").agg(F.min("label").alias("new"))
-        step = labels.join(pulled, "contributor").select(
-            "contributor", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("moved")
-        ).checkpoint(eager=True)
-        labels = step.select("contributor", "label")
-        if step.where("moved").isEmpty():
+        if changed.isEmpty():
+            break
+        reach = edges.join(changed, "contributor").groupBy("article").agg(F.min("label").alias("new"))
+        moved_articles = _lower(article_label, reach, "article").checkpoint(eager=True)
+        if moved_articles.isEmpty():
             break
+        article_label = _apply(article_label, moved_articles, "article").checkpoint(eager=True)
+        reach = edges.join(moved_articles, "article").groupBy("contributor").agg(F.min("label").alias("new"))
+        changed = _lower(labels, reach, "contributor").checkpoint(eager=True)
+        labels = _apply(labels, changed, "contributor").checkpoint(eager=True)
     else:
         raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

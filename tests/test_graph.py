@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from revhist.operators.graph import coediting_components
 from revhist.schema import ARTICLES
 
@@ -32,8 +34,9 @@ def _brute(articles):
     return {n: (min(members), len(members)) for members in comps.values() for n in members}
 
 
-def test_components_match_union_find(spark):
-    rnd = random.Random(1)
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_match_union_find(spark, seed):
+    rnd = random.Random(seed)
     names = [f"u{i}" for i in range(60)] + ["", "Ünï", "ann", "Ann"]
     ts = dt.datetime(2013, 1, 1)
     articles = []
@@ -44,3 +47,13 @@ def test_components_match_union_find(spark):
     articles.append((99, "chain", [(1, "u58", ts), (2, "u59", ts)]))
     got = {r.contributor: (r.component, r.size) for r in coediting_components(spark.createDataFrame(articles, ARTICLES)).collect()}
     assert got == _brute(articles)
+
+
+def test_long_chain_settles(spark):
+    ts = dt.datetime(2013, 1, 1)
+    # Made-up chain: article i links contributor z{i} and z{i+1}, so labels travel far.
+    articles = [(i, f"c{i}", [(2 * i, f"z{i:03d}", ts), (2 * i + 1, f"z{i + 1:03d}", ts)]) for i in range(40)]
+    articles.reverse()
+    got = {r.contributor: (r.component, r.size) for r in coediting_components(spark.createDataFrame(articles, ARTICLES)).collect()}
+    assert got == _brute(articles)
+    assert set(got.values()) == {("z000", 41)}
