@@ -66,7 +66,9 @@ def coediting_components(articles: DataFrame) -> DataFrame:
         .agg(F.min("label").alias("label"))
         .checkpoint(eager=True)
     )
-    changed = labels.where(F.col("label") < F.col("contributor"))
+    # Every round's tables are checkpointed: it cuts the lineage, so plans stay the
+    # size of one round however many rounds run.
+    changed = labels.where(F.col("label") < F.col("contributor")).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
         if changed.isEmpty():
             break

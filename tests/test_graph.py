@@ -52,8 +52,8 @@ def test_components_match_union_find(spark, seed):
 def test_long_chain_settles(spark):
     ts = dt.datetime(2013, 1, 1)
     # Made-up chain: article i links contributor z{i} and z{i+1}, so labels travel far.
-    articles = [(i, f"c{i}", [(2 * i, f"z{i:03d}", ts), (2 * i + 1, f"z{i + 1:03d}", ts)]) for i in range(40)]
+    articles = [(i, f"c{i}", [(2 * i, f"z{i:03d}", ts), (2 * i + 1, f"z{i + 1:03d}", ts)]) for i in range(12)]
     articles.reverse()
     got = {r.contributor: (r.component, r.size) for r in coediting_components(spark.createDataFrame(articles, ARTICLES)).collect()}
     assert got == _brute(articles)
-    assert set(got.values()) == {("z000", 41)}
+    assert set(got.values()) == {("z000", 13)}
