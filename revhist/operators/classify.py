@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revhist.functions.lineage import stage
+
 FEATURES = [
     "log_revisions",
     "log_pages",
@@ -68,7 +70,7 @@ def labelled(features: DataFrame, flags: DataFrame) -> DataFrame:
 def bot_account_scores(feed: DataFrame, flags: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``wiki, user_name, p_bot, is_bot`` for every named account of the feed."""
     # One small row per account; stored once so training and scoring share it.
-    features = account_features(feed).checkpoint(eager=True)
+    features = stage(account_features(feed), "account-features")
     train = labelled(features, flags).where(~held_out(F.col("user_name")))
     pipeline = Pipeline(
         stages=[

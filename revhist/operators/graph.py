@@ -11,7 +11,8 @@ row per task). Labels start as the contributor's own name, so when no label
 changes the label of a component is its smallest name by code point. After the
 first round only nodes whose label dropped are propagated.
 
-Label tables are checkpointed every round to cut the lineage; rounds needed grow
+Label tables are stored every round (:func:`revhist.functions.lineage.stage`) to
+cut the lineage; rounds needed grow
 with the graph's diameter, which co-editing keeps small.
 """
 
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revhist.functions.lineage import stage
+
 MAX_ROUNDS = 200
 
 
@@ -58,28 +61,26 @@ def coediting_components(articles: DataFrame) -> DataFrame:
     its smallest name. Later rounds touch only the edges of changed nodes, which
     quickly become few.
     """
-    edges = article_edges(articles).checkpoint(eager=True)
-    article_label = edges.groupBy("article").agg(F.min("contributor").alias("label")).checkpoint(eager=True)
-    labels = (
-        edges.join(article_label, "article")
-        .groupBy("contributor")
-        .agg(F.min("label").alias("label"))
-        .checkpoint(eager=True)
+    edges = stage(article_edges(articles), "edges")
+    article_label = stage(edges.groupBy("article").agg(F.min("contributor").alias("label")), "article-labels")
+    labels = stage(
+        edges.join(article_label, "article").groupBy("contributor").agg(F.min("label").alias("label")),
+        "labels",
     )
-    # Every round's tables are checkpointed: it cuts the lineage, so plans stay the
-    # size of one round however many rounds run.
-    changed = labels.where(F.col("label") < F.col("contributor")).checkpoint(eager=True)
+    # Tables carried from round to round are stored in the checkpoint folder: it cuts
+    # the lineage, so plans stay the size of one round however many rounds run, and
+    # the optimizer sees the real size of the (shrinking) change sets.
+    changed = stage(labels.where(F.col("label") < F.col("contributor")), "changed")
     for _ in range(MAX_ROUNDS):
         if changed.isEmpty():
             break
         reach = edges.join(changed, "contributor").groupBy("article").agg(F.min("label").alias("new"))
-        moved_articles = _lower(article_label, reach, "article").checkpoint(eager=True)
-        if moved_articles.isEmpty():
-            break
-        article_label = _apply(article_label, moved_articles, "article").checkpoint(eager=True)
+        # Built only from stored tables, so its lineage stays one round long.
+        moved_articles = _lower(article_label, reach, "article")
+        article_label = stage(_apply(article_label, moved_articles, "article"), "article-labels")
         reach = edges.join(moved_articles, "article").groupBy("contributor").agg(F.min("label").alias("new"))
-        changed = _lower(labels, reach, "contributor").checkpoint(eager=True)
-        labels = _apply(labels, changed, "contributor").checkpoint(eager=True)
+        changed = stage(_lower(labels, reach, "contributor"), "changed")
+        labels = stage(_apply(labels, changed, "contributor"), "labels")
     else:
         raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
