@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strict ISO-8601 instant as written in page-history dumps: date, time, optional
-# fraction of up to nine digits, and the UTC designator.
-ISO_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+# fraction of second, and the UTC designator.
+ISO_INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
 
 
 def wall_clock(ts: Column, zone: Column | str = "UTC") -> Column:
