@@ -62,3 +62,15 @@ def test_feed_scan_reads_only_needed_columns(spark):
     text = counts._jdf.queryExecution().executedPlan().toString()
     schema = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line][0]
     assert "comment" not in schema and "byte_len" not in schema and "title" not in schema
+
+
+def test_year_partitioned_table_reads_only_that_year(spark, golden, scratch):
+    from revhist.plans import loading
+
+    table = loading.revisions_partitioned_by_year(spark, {"a": golden[0], "b": golden[1]}, scratch + "/by_year")
+    assert table.count() == 11
+    one_year = spark.read.parquet(scratch + "/by_year").where((F.col("dump") == "a") & (F.col("year") == 2013))
+    scan = [line for line in _plan(one_year).splitlines() if "FileScan" in line][0]
+    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "year" in filters and "dump" in filters
+    assert sorted(r.rid for r in one_year.collect()) == [102, 103, 401]
