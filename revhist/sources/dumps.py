@@ -139,6 +139,24 @@ def _bytes(text: str) -> int:
     return int(float(m.group(1)) * scale)
 
 
+def first_article(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The first article of a dump: earliest file by path, then earliest record.
+
+    Record order inside a file is (split start, position in split), so one pass
+    over the text with a distributed top-1 finds it; no record is numbered.
+    """
+    raw = _raw_pieces(spark, path)
+    records = raw.where(F.col("value") != "").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.concat("value", F.lit(RECORD_DELIMITER)).alias("value"),
+    )
+    kept = records.where(has_element(F.col("value"), "revision"))
+    first = kept.orderBy("file", "_block", "_mid").limit(1)
+    return first.select(*article_columns(F.col("value")))
+
+
 def parse_id(text: Column, what: str) -> Column:
     """Integer id from element text: ``-1`` when absent, a job failure when bad."""
     return F.when(text == "", F.lit(-1).cast("bigint")).otherwise(

@@ -159,3 +159,13 @@ def test_compressed_dump_loads_the_same(spark, golden, scratch):
 def test_plan_parses_each_record_once(spark, golden):
     plan = dumps.load_revisions(spark, golden[0])._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_first_article_is_the_first_record_with_a_revision(spark, scratch):
+    ts = "<timestamp>2013-01-01T00:00:00Z</timestamp>"
+    write_file(scratch, "pv/b.xml", f"<mediawiki><page><title>B</title><id>2</id><revision>{ts}</revision></page></mediawiki>")
+    write_file(scratch, "pv/a.xml", "<mediawiki><page><title>none</title></page>"
+               f"<page><title>A1</title><id>1</id><revision>{ts}</revision></page>"
+               f"<page><title>A2</title><id>3</id><revision>{ts}</revision></page></mediawiki>")
+    (art,) = dumps.first_article(spark, scratch + "/pv").collect()
+    assert (art.aid, art.title) == (1, "A1")
