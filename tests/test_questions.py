@@ -199,3 +199,24 @@ def test_duplicate_pages(spark, golden, scratch):
     arts = dumps.load_articles(spark, [golden[0], copy]).withColumn("dump", F.lit("a"))
     rows = articles.duplicate_pages(arts).collect()
     assert sorted((r.aid, r.copies, r.identical) for r in rows) == [(1, 2, True), (2, 2, True), (4, 2, True)]
+
+
+def test_anonymous_share_per_year(revs):
+    rows = {r.year: (r.revisions, r.anonymous, r.accounts, r.deleted) for r in activity.anonymous_share_per_year(revs).collect()}
+    assert rows == {2011: (1, 0, 0, 1), 2012: (1, 0, 1, 0), 2013: (3, 1, 2, 0), 2014: (2, 0, 2, 0)}
+
+
+def test_ipv6_contributors_count_as_anonymous(spark):
+    df = spark.createDataFrame([("2001:db8::1",), ("2001:db8:0:4940::abeb",), ("Ann",), ("10.0.0.1",)], "contributor string")
+    kinds = [r.k for r in df.select(activity.contributor_kind().alias("k")).collect()]
+    assert kinds == ["anonymous", "anonymous", "account", "anonymous"]
+
+
+def test_contributor_activity_span(revs):
+    import datetime as dt
+
+    rows = {r.contributor: r for r in activity.contributor_activity_span(revs).collect()}
+    ann = rows["ann"]
+    assert (ann.revisions, ann.first_ts, ann.last_ts, ann.active_years) == (
+        3, dt.datetime(2012, 6, 1), dt.datetime(2014, 3, 1), 3)
+    assert rows[""].revisions == 1
