@@ -1,10 +1,11 @@
 """Comparing the contributors of two dumps.
 
-Callers who want each contributor's revision lists from both dumps use
-:func:`cogroup_by_contributor` and filter the pairs with :func:`filter_cogrouped`. The counting
-questions never build those lists: each side is first reduced to distinct
-contributor names (a partial aggregate per task), and the two name sets are
-joined, so hot contributors such as bots cost one row per task.
+Every operator here is one aggregation over the rows of both dumps, each row
+tagged with its side: there is no join, so a hot contributor (a bot, ``""``) never
+lands in a skewed join partition, and partial aggregation in every task keeps one
+row per contributor and task before the single shuffle. Callers who want each
+contributor's revision lists use :func:`cogroup_by_contributor` and filter the
+pairs with :func:`filter_cogrouped`; the counting questions never build lists.
 
 Contributors compare as exact strings: case, spaces, entities and Unicode forms
 are not normalised, and ``""`` is a contributor like any other.
