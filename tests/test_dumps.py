@@ -169,3 +169,15 @@ def test_first_article_is_the_first_record_with_a_revision(spark, scratch):
                f"<page><title>A2</title><id>3</id><revision>{ts}</revision></page></mediawiki>")
     (art,) = dumps.first_article(spark, scratch + "/pv").collect()
     assert (art.aid, art.title) == (1, "A1")
+
+
+def test_first_article_across_small_splits(spark, scratch):
+    pages = "".join(f"<page><title>p{i}</title><id>{i}</id>{'<revision>' + TS + '</revision>' if i > 40 else ''}</page>"
+                    for i in range(200))
+    write_file(scratch, "split/x.xml", "<mediawiki>" + pages + "</mediawiki>")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        (art,) = dumps.first_article(spark, scratch + "/split").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (art.aid, art.title) == (41, "p41")

@@ -220,3 +220,7 @@ def test_contributor_activity_span(revs):
     assert (ann.revisions, ann.first_ts, ann.last_ts, ann.active_years) == (
         3, dt.datetime(2012, 6, 1), dt.datetime(2014, 3, 1), 3)
     assert rows[""].revisions == 1
+
+
+def test_compare_job_is_symmetric(pair):
+    assert tuple(reports.compare_dumps_job(*pair, 2013).first()) == tuple(reports.compare_dumps_job(pair[1], pair[0], 2013).first())
