@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Store ``df`` under the session's checkpoint folder and return the stored table."""
-    spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which executors and the driver share."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root is None:
         raise RuntimeError("set a checkpoint folder (spark.checkpoint.dir) to store intermediate tables")
-    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    return root
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store ``df`` under the session's checkpoint folder and return the stored table."""
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
