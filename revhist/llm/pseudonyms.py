@@ -179,5 +179,5 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", count: str = "
     """
     kept = [c for c in docs.columns if c not in (text, count)]
     source = docs.select(*[docs[c] for c in kept], docs[text])
-    schema = source.schema.add(count, "long")
+    schema = docs.select(*source.columns).schema.add(count, "long")
     return source.mapInArrow(_replace_rows(key, [*kept, text, count], undo), schema)
