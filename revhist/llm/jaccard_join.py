@@ -143,6 +143,25 @@ def _needed(a: str | Column, b: str | Column, percent: int) -> Column:
     return F.ceil(both * percent / (100 + percent) - 1e-9)
 
 
+def _is_rare(shingle: Column) -> Column:
+    return shingle < (1 << _ORDER_BITS)
+
+
+def _could_link(a: str, b: str, percent: int) -> Column:
+    """False if bounds on the equal shingles of two sets rule a link out.
+
+    A shingle that only one prefix holds is in no set whose prefix goes beyond it. So the
+    set whose prefix ends first shares none of its lone shingles, and a set shares none of
+    its lone rare ones with a set whose prefix reaches into the frequent ones.
+    """
+    need = _needed(f"{a}.n", f"{b}.n", percent)
+    fits = F.least(f"{a}.n", f"{b}.n") >= need
+    for x, y in ((a, b), (b, a)):
+        lone = F.when(F.col(f"{x}.end") <= F.col(f"{y}.end"), F.col(f"{x}.alone")).when(_is_rare(F.col(f"{y}.end")), 0).otherwise(F.col(f"{x}.alone_rare"))
+        fits = fits & (F.col(f"{x}.n") - lone >= need)
+    return fits
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int, order: Order) -> DataFrame:
     """``a, b`` of the ``pairs`` (``a, na, b, nb``) that are similar, by counts per fragment."""
     pairs = stage(pairs, "candidate-pairs")
@@ -153,6 +172,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int, order:
     kind = docs.schema["id"].dataType.simpleString()
     parts = docs.join(ids, "id", "left_semi").mapInArrow(_cut(width, order), f"id {kind}, fragment int, shingles array<bigint>")
     parts = stage(parts, "fragments")
+    if pairs.count() <= SENT_IDS // 4:
+        pairs = F.broadcast(pairs)  # four numbers each; then only one side's fragments move
     left = parts.select(F.col("id").alias("a"), "fragment", F.col("shingles").alias("x"))
     right = parts.select(F.col("id").alias("b"), "fragment", F.col("shingles").alias("y"))
     counts = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "na", "nb", F.size(F.array_intersect("x", "y")).alias("equal"))
@@ -181,23 +202,22 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     copies = known.join(classes.select("n", "first", "second", F.col("id").alias("one")), ["n", "first", "second"]).where("id <> one").select(F.col("id").alias("a"), F.col("one").alias("b"))
 
     # Shingles that occur in one prefix only lead nowhere.
-    meeting = classes.select("id", F.explode("prefix").alias("shingle"))
+    meeting = classes.select("id", F.posexplode("prefix").alias("at", "shingle"))
     counted = meeting.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("any")).where("times > 1")
     shared = stage(meeting.join(counted.select("shingle"), "shingle"), "shared-shingles")
+    # alone: prefix shingles that no other prefix holds; rest: shingles behind the prefix.
     facts = classes.join(shared.groupBy("id").agg(F.count(F.lit(1)).alias("met")), "id")
     # alone: prefix shingles that no other prefix holds; rest: shingles behind the prefix.
-    size = F.size("prefix")
-    facts = stage(facts.select("id", "n", F.element_at("prefix", -1).alias("end"), (size - F.col("met")).alias("alone"), (F.col("n") - size).alias("rest")), "set-facts")
-
-    def could_link(a: str, b: str) -> Column:
-        """The set whose prefix ends first can share none of its lone shingles with the other."""
-        bound = F.when(F.col(f"{a}.end") <= F.col(f"{b}.end"), F.col(f"{a}.n") - F.col(f"{a}.alone")).otherwise(F.col(f"{b}.n") - F.col(f"{b}.alone"))
-        need = _needed(f"{a}.n", f"{b}.n", percent)
-        return (bound >= need) & (F.least(f"{a}.n", f"{b}.n") >= need)
+    facts = classes.join(shared.groupBy("id").agg(F.count(F.lit(1)).alias("met"), F.count_if(_is_rare(F.col("shingle"))).alias("met_rare")), "id")
+    size, rare = F.size("prefix"), F.size(F.filter("prefix", _is_rare))
+    facts = facts.select(
+        "id", "n", F.element_at("prefix", -1).alias("end"), (size - F.col("met")).alias("alone"), (rare - F.col("met_rare")).alias("alone_rare"), (F.col("n") - size).alias("rest")
+    )
+    facts = stage(facts, "set-facts")
 
     rows = shared.join(facts, "id")
-    typical = rows.groupBy("shingle").agg(F.min(F.struct("alone", "id", "n", "end")).alias("t"))
-    near = rows.alias("a").join(typical.select("shingle", "t.*").alias("b"), "shingle").where((F.col("a.id") != F.col("b.id")) & could_link("a", "b"))
+    typical = rows.groupBy("shingle").agg(F.min(F.struct("alone", "id", "n", "end", "alone_rare")).alias("t"))
+    near = rows.alias("a").join(typical.select("shingle", "t.*").alias("b"), "shingle").where((F.col("a.id") != F.col("b.id")) & _could_link("a", "b", percent))
     near = near.groupBy(F.col("a.id").alias("a"), F.col("a.n").alias("na"), F.col("b.id").alias("b"), F.col("b.n").alias("nb")).agg(F.count(F.lit(1)).alias("met"))
     best = near.groupBy("a", "na").agg(F.max(F.struct("met", "b", "nb")).alias("t")).select("a", "na", "t.b", "t.nb")
     links = stage(_similar(best, source, width, percent, order), "links")
@@ -207,10 +227,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     open_ = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
     rows = stage(rows.join(open_, "shingle"), "open-shingles")
     apart = (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-    met = rows.alias("a").join(rows.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart & could_link("a", "b"))
+    # Two similar sets differ so little that their first equal shingle comes early in both.
+    need = _needed("a.n", "b.n", percent)
+    early = (F.col("a.at") + need <= F.col("a.n")) & (F.col("b.at") + need <= F.col("b.n"))
+    met = rows.alias("a").join(rows.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart & early & _could_link("a", "b", percent))
     rest = F.when(F.col("a.end") <= F.col("b.end"), F.col("a.rest")).otherwise(F.col("b.rest"))
-    met = met.groupBy(F.col("a.id").alias("a"), F.col("a.n").alias("na"), F.col("b.id").alias("b"), F.col("b.n").alias("nb"), rest.alias("rest")).agg(F.count(F.lit(1)).alias("met"))
-    pairs = met.where(F.col("met") + F.col("rest") >= _needed("na", "nb", percent)).select("a", "na", "b", "nb")
+    met = stage(met.select(F.col("a.id").alias("a"), F.col("a.n").alias("na"), F.col("b.id").alias("b"), F.col("b.n").alias("nb"), rest.alias("rest")).distinct(), "met-pairs")
+    prefixes = classes.select(F.col("id").alias("a"), F.col("prefix").alias("x")), classes.select(F.col("id").alias("b"), F.col("prefix").alias("y"))
+    met = met.join(prefixes[0], "a").join(prefixes[1], "b").where(F.size(F.array_intersect("x", "y")) + F.col("rest") >= _needed("na", "nb", percent))
+    pairs = met.select("a", "na", "b", "nb")
     more = _similar(pairs, source, width, percent, order)
 
     joined = connected_components(copies.unionByName(links).unionByName(more))
