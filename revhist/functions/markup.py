@@ -16,7 +16,9 @@ inside the JVM with the pattern compiled once per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,3 +54,16 @@ def element_text(markup: Column, name: str) -> Column:
 def has_element(markup: Column, name: str) -> Column:
     """True when ``markup`` holds at least one complete element ``name``."""
     return markup.rlike(element_pattern(name))
+
+
+def explode_elements(records: DataFrame, name: str, markup: str = "value") -> DataFrame:
+    """``records`` with each element ``name`` of their markup as a row: its ``pos`` and ``element``."""
+    kept = [c for c in records.columns if c != markup]
+    found = records.select(*kept, F.posexplode_outer(elements(F.col(markup), name)).alias("pos", "element"))
+    return found.where(F.col("pos").isNotNull())
+
+
+def with_element_text(records: DataFrame, names: Sequence[str], markup: str = "value") -> DataFrame:
+    """``records`` with a column for each of ``names`` instead of their markup: the first such element's text."""
+    kept = [c for c in records.columns if c != markup]
+    return records.select(*kept, *[element_text(F.col(markup), name).alias(name) for name in names])

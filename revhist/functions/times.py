@@ -2,9 +2,10 @@
 
 Spark's ``year`` and ``date_format`` read a timestamp in the session zone. The
 questions here ask for calendar years in UTC or in a site's own zone, so every
-helper first turns the instant into the wall-clock time of the wanted zone (a
-``timestamp_ntz``) with ``convert_timezone``, which applies that zone's own rules,
-daylight saving included.
+helper first turns the instant into a UTC date-time without a zone (a
+``timestamp_ntz``), counted from its microseconds, and from there into the wanted
+zone's with ``convert_timezone``, which applies that zone's own rules, daylight
+saving included. The session zone is never asked.
 """
 
 from __future__ import annotations
@@ -14,17 +15,23 @@ from pyspark.sql import functions as F
 
 # Strict ISO-8601 instant as written in page-history dumps: date, time, optional
 # fraction of second, and the UTC designator.
-ISO_INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+ISO_INSTANT_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 
 def wall_clock(ts: Column, zone: Column | str = "UTC") -> Column:
-    """Local date-time of instant ``ts`` in ``zone``, as a ``timestamp_ntz``.
+    """Local date-time of instant ``ts`` in ``zone``, as a ``timestamp_ntz``."""
+    passed = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(ts)
+    utc = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + passed
+    if isinstance(zone, str):
+        if zone == "UTC":
+            return utc
+        zone = F.lit(zone)
+    return F.convert_timezone(F.lit("UTC"), zone, utc)
 
-    The cast to ``timestamp_ntz`` and the source zone of ``convert_timezone`` both
-    resolve to the session zone, so the two cancel and only ``zone`` remains.
-    """
-    zone_col = F.lit(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(None, zone_col, ts.cast("timestamp_ntz"))
+
+def _printed_seconds(ts: Column) -> Column:
+    """UTC date and time to the second; a date-time without a zone prints as it is."""
+    return F.translate(F.substring(wall_clock(ts).cast("string"), 1, 19), " ", "T")
 
 
 def year_in(ts: Column, zone: Column | str = "UTC") -> Column:
@@ -55,7 +62,7 @@ def iso_instant(ts: Column) -> Column:
     nonzero (the shortest that is exact), then ``Z``.
     """
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    base = F.date_format(wall_clock(ts, "UTC"), "yyyy-MM-dd'T'HH:mm:ss")
+    base = _printed_seconds(ts)
     fraction = (
         F.when(micros == 0, F.lit(""))
         .when(F.pmod(micros, F.lit(1000)) == 0, F.concat(F.lit("."), F.lpad((micros / 1000).cast("int").cast("string"), 3, "0")))
@@ -66,6 +73,5 @@ def iso_instant(ts: Column) -> Column:
 
 def iso_instant_micros(ts: Column) -> Column:
     """Print an instant as ``yyyy-MM-ddTHH:mm:ss.SSSSSSZ`` in UTC."""
-    return F.concat(
-        F.date_format(wall_clock(ts, "UTC"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z")
-    )
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    return F.concat(_printed_seconds(ts), F.lit("."), F.lpad(micros.cast("string"), 6, "0"), F.lit("Z"))

@@ -13,15 +13,11 @@ are not normalised, and ``""`` is a contributor like any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revhist.functions.times import year_in
 
-Predicate = Callable[[Column], Column]
-
 
 def _sorted_side(side: int, name: str) -> Column:
     """Revisions of one side, sorted by ``ts`` then ``rid``; ``[]`` when it has none."""
@@ -46,27 +42,26 @@ def cogroup_by_contributor(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def filter_cogrouped(cogrouped: DataFrame, predicate: Predicate) -> DataFrame:
-    """Keep rows whose predicate holds on each side separately.
+def filter_cogrouped(left: DataFrame, right: DataFrame, predicate: Column) -> DataFrame:
+    """The rows of :func:`cogroup_by_contributor` for which ``predicate`` holds on each side.
 
-    ``predicate`` maps an array-of-revisions column to a boolean column, e.g.
-    ``lambda revs: F.size(revs) >= 10``.
+    ``predicate`` is a boolean aggregate over one side's revisions of a contributor, such as
+    ``F.count("*") >= 10`` or :func:`any_in_year`. It is decided on partial aggregates, so
+    revisions of contributors who fail are never gathered.
     """
-    return cogrouped.where(
-        predicate(F.col("left_revisions")) & predicate(F.col("right_revisions"))
-    )
-
+    def passing(side: DataFrame) -> DataFrame:
+        return side.groupBy("contributor").agg(predicate.alias("_holds")).where("_holds").select("contributor")
 
-def non_empty(revisions: Column) -> Column:
-    return F.size(revisions) > 0
+    kept = shared_contributors(passing(left), passing(right))
+    return cogroup_by_contributor(left.join(kept, "contributor", "left_semi"), right.join(kept, "contributor", "left_semi"))
 
 
-def at_least(n: int) -> Predicate:
-    return lambda revisions: F.size(revisions) >= n
+def at_least(n: int) -> Column:
+    return F.count(F.lit(1)) >= n
 
 
-def any_in_year(year: int, zone: str = "UTC") -> Predicate:
-    return lambda revisions: F.exists(revisions, lambda r: year_in(r.getField("ts"), zone) == year)
+def any_in_year(year: int, zone: str = "UTC") -> Column:
+    return F.max(year_in(F.col("ts"), zone) == year)
 
 
 def side_flags(left: DataFrame, right: DataFrame, keys: list[str], mark: Column | None = None) -> DataFrame:

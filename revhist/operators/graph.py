@@ -1,19 +1,10 @@
 """Connected communities of contributors who revised the same article.
 
-Two contributors are linked when both revised one article, so an article with
-``n`` contributors stands for ``n * (n - 1) / 2`` links. Those pairs are never
-built: the graph is kept bipartite, articles on one side and contributors on the
-other, and a contributor's component is found by min-label propagation across it.
-Each round gives articles the smallest label of their contributors and
-contributors the smallest label of their articles (grouped ``min`` aggregates,
-partially aggregated in every task, so hot articles and busy accounts cost one
-row per task). Labels start as the contributor's own name, so when no label
-changes the label of a component is its smallest name by code point. After the
-first round only nodes whose label dropped are propagated.
-
-Label tables are stored every round (:func:`revhist.functions.lineage.stage`) to
-cut the lineage; rounds needed grow
-with the graph's diameter, which co-editing keeps small.
+Two contributors are linked when both revised one article, so an article with ``n``
+contributors stands for ``n * (n - 1) / 2`` links. Those pairs are never built: linking
+each contributor of an article to the first one by name connects the same people.
+:func:`revhist.functions.components.connected_components` does the rest in about a
+logarithmic number of rounds, however long the chains of articles are.
 """
 
 from __future__ import annotations
@@ -21,69 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revhist.functions.lineage import stage
-
-MAX_ROUNDS = 200
+from revhist.functions.components import connected_components
 
 
-def article_edges(articles: DataFrame) -> DataFrame:
-    """Distinct ``(article, contributor)`` edges; ``""`` is not a node.
+def coediting_links(articles: DataFrame) -> DataFrame:
+    """``first, contributor`` for every contributor of an article; ``""`` is nobody.
 
-    An article is one parsed record, identified by a hash of its content (and file
-    when present), so a repeated page with the same contributors adds nothing.
+    ``first`` is the article's smallest name, so someone who works alone is linked to
+    themselves. Articles are never compared, so repeated pages add nothing.
     """
-    key_cols = [c for c in ("file",) if c in articles.columns] + ["aid", "title", "revisions"]
-    keyed = articles.select(
-        F.xxhash64(*key_cols).alias("article"), F.explode("revisions.contributor").alias("contributor")
-    )
-    return keyed.where(F.col("contributor") != "").distinct()
-
-
-def _lower(current: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``candidates`` (``key, new``) that lower the label in ``current``."""
-    return current.join(candidates, key).where(F.col("new") < F.col("label")).select(
-        key, F.col("new").alias("label")
-    )
-
-
-def _apply(current: DataFrame, moved: DataFrame, key: str) -> DataFrame:
-    updated = current.join(moved.withColumnRenamed("label", "new"), key, "left")
-    return updated.select(key, F.coalesce("new", "label").alias("label"))
+    names = articles.select(F.array_remove(F.array_distinct("revisions.contributor"), "").alias("names"))
+    return names.select(F.array_min("names").alias("first"), F.explode("names").alias("contributor")).distinct()
 
 
 def coediting_components(articles: DataFrame) -> DataFrame:
     """``contributor, component, size`` for every contributor other than ``""``.
 
-    The first round computes every article's and contributor's label from all
-    edges. Later rounds start only from the contributors whose label dropped: their
-    articles take the new label if it is lower, and those articles' contributors
-    in turn. Labels only decrease, so when no label drops every component carries
-    its smallest name. Later rounds touch only the edges of changed nodes, which
-    quickly become few.
+    ``component`` is the smallest name of the community by code point.
     """
-    edges = stage(article_edges(articles), "edges")
-    article_label = stage(edges.groupBy("article").agg(F.min("contributor").alias("label")), "article-labels")
-    labels = stage(
-        edges.join(article_label, "article").groupBy("contributor").agg(F.min("label").alias("label")),
-        "labels",
-    )
-    # Tables carried from round to round are stored in the checkpoint folder: it cuts
-    # the lineage, so plans stay the size of one round however many rounds run, and
-    # the optimizer sees the real size of the (shrinking) change sets.
-    changed = stage(labels.where(F.col("label") < F.col("contributor")), "changed")
-    for _ in range(MAX_ROUNDS):
-        if changed.isEmpty():
-            break
-        reach = edges.join(changed, "contributor").groupBy("article").agg(F.min("label").alias("new"))
-        # Built only from stored tables, so its lineage stays one round long.
-        moved_articles = _lower(article_label, reach, "article")
-        article_label = stage(_apply(article_label, moved_articles, "article"), "article-labels")
-        reach = edges.join(moved_articles, "article").groupBy("contributor").agg(F.min("label").alias("new"))
-        changed = stage(_lower(labels, reach, "contributor"), "changed")
-        labels = stage(_apply(labels, changed, "contributor"), "labels")
-    else:
-        raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "contributor", F.col("label").alias("component"), "size"
-    )
+    groups = connected_components(coediting_links(articles))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("contributor"), "component", "size")

@@ -61,9 +61,10 @@ def approx_shared_contributors(left: DataFrame, right: DataFrame, lg_entries: in
     sides = left.select("contributor", F.lit(0).alias("_side")).unionByName(
         right.select("contributor", F.lit(1).alias("_side"))
     )
+    name = F.concat(F.lit("="), F.col("contributor"))  # sketches leave out empty strings
     sketches = sides.agg(
-        F.theta_sketch_agg(F.when(F.col("_side") == 0, F.col("contributor")), lg_entries).alias("l"),
-        F.theta_sketch_agg(F.when(F.col("_side") == 1, F.col("contributor")), lg_entries).alias("r"),
+        F.theta_sketch_agg(F.when(F.col("_side") == 0, name), lg_entries).alias("l"),
+        F.theta_sketch_agg(F.when(F.col("_side") == 1, name), lg_entries).alias("r"),
     )
     return sketches.select(
         F.theta_sketch_estimate(F.theta_intersection("l", "r")).cast("double").alias("estimate")

@@ -7,9 +7,10 @@ store or print.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revhist.functions.lineage import stage
 from revhist.functions.times import year_in
 from revhist.operators import activity, articles
 from revhist.sources.dumps import flatten_articles
@@ -67,20 +68,24 @@ def dump_questions_report(arts: DataFrame, min_revisions: int = 100, min_contrib
 def yearly_statistics_job(
     revs: DataFrame, contributors_year: int = 2014, named: str = "Mirelda", named_year: int = 2013, zone: str = "UTC"
 ) -> DataFrame:
-    """Revisions per year, contributors in one year, one named contributor's revisions in a year."""
-    per_year = activity.revisions_per_year(revs, zone).select(
-        F.lit("q7").alias("question"), "year", F.lit(None).cast("string").alias("contributor"),
-        F.col("revisions").cast("bigint").alias("value"),
-    )
-    q8 = activity.contributors_in_year(revs, contributors_year, zone).select(
-        F.lit("q8").alias("question"), "year", F.lit(None).cast("string").alias("contributor"),
-        F.col("contributors").cast("bigint").alias("value"),
-    )
-    q9 = activity.contributor_revisions_in_year(revs, named, named_year, zone).select(
-        F.lit("q9").alias("question"), F.lit(named_year).cast("int").alias("year"), "contributor",
-        F.col("revisions").cast("bigint").alias("value"),
+    """Revisions per year, contributors in one year, one named contributor's revisions in a year.
+
+    All three come from one stored count per year and contributor, so the dump is parsed once.
+    """
+    counts = stage(activity.contributor_year_counts(revs, zone), "contributor-years")
+
+    def answer(question: str, rows: DataFrame, value: Column, contributor: Column | None = None) -> DataFrame:
+        name = F.lit(None).cast("string") if contributor is None else contributor
+        return rows.select(F.lit(question).alias("question"), F.col("year").cast("int").alias("year"), name.alias("contributor"), value.cast("bigint").alias("value"))
+
+    per_year = counts.groupBy("year").agg(F.sum("revisions").alias("n"))
+    present = counts.where(F.col("year") == contributors_year).agg(F.lit(contributors_year).alias("year"), F.count(F.lit(1)).alias("n"))
+    own = counts.where((F.col("year") == named_year) & (F.col("contributor") == named))
+    return (
+        answer("q7", per_year, F.col("n"))
+        .unionByName(answer("q8", present, F.col("n")))
+        .unionByName(answer("q9", own, F.col("revisions"), F.col("contributor")))
     )
-    return per_year.unionByName(q8).unionByName(q9)
 
 
 def compare_dumps_job(first: DataFrame, second: DataFrame, year: int = 2013, zone: str = "UTC") -> DataFrame:

@@ -2,10 +2,9 @@
 
 The checks are the loader's own failure conditions, evaluated as boolean
 expressions instead of failing: a page id or revision id that is not all ASCII
-digits, a revision without a timestamp or with one that is not a strict ISO-8601
+digits or doesn't fit 64 bits, a revision without a timestamp or with one that is not a strict ISO-8601
 UTC instant, and records with no complete revision. Each record gets the first
-reason that applies, or ``ok``. Records are classified once and stored with their
-text, so quarantining and loading read the stored table rather than re-parsing.
+reason that applies, or ``ok``.
 """
 
 from __future__ import annotations
@@ -18,13 +17,11 @@ from pyspark.sql import functions as F
 from revhist.functions.markup import element_text, elements
 from revhist.functions.times import ISO_INSTANT_RE
 from revhist.plans.loading import write_table
-from revhist.sources.dumps import page_records, parse_pages
-
-DIGITS = r"^[0-9]+$"
+from revhist.sources.dumps import ID_RE, page_records, parse_pages
 
 
 def _bad_id(text: Column) -> Column:
-    return (text != "") & ~text.rlike(DIGITS)
+    return (text != "") & (~text.rlike(ID_RE) | text.try_cast("bigint").isNull())
 
 
 def _bad_timestamp(text: Column) -> Column:

@@ -30,7 +30,6 @@ texts) must stay below about 2 GB; dumps without revision text stay far below it
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,12 +37,12 @@ from pyspark.sql import functions as F
 
 from revhist.functions.markup import element_text, elements, has_element
 from revhist.functions.times import parse_instant
+from revhist.schema import ARTICLES
 
 RECORD_DELIMITER = "</page>"
 
-# Above this many input splits the record-position table is joined by shuffle
-# instead of being broadcast. Each split contributes one small row.
-MAX_BROADCAST_SPLITS = 2_000_000
+# An id as dumps write it: ASCII digits and nothing else.
+ID_RE = r"\A[0-9]+\z"
 
 
 def _paths(path: str | Sequence[str]) -> list[str]:
@@ -90,8 +89,9 @@ def _with_record_position(spark: SparkSession, records: DataFrame) -> DataFrame:
     Inside one split records arrive in file order, so the position inside the split
     is the distance from the split's first ``monotonically_increasing_id``. The
     index in the file adds the record counts of the file's earlier splits. Only the
-    per-split table (one row per split) is joined back; its size is bounded by the
-    number of splits, which the scan's partitioning bounds before any data is read.
+    per-split table is joined back. It has one small row for each split, of which the
+    session's own plan of the scan already holds an object each, so it can be sent to
+    every task.
     """
     tagged = records.withColumn("_mid", F.monotonically_increasing_id())
     splits = tagged.groupBy("file", "_block").agg(
@@ -106,9 +106,7 @@ def _with_record_position(spark: SparkSession, records: DataFrame) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    if _split_bound(spark, records) <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    joined = tagged.join(offsets, ["file", "_block"])
+    joined = tagged.join(F.broadcast(offsets), ["file", "_block"])
     return joined.select(
         "file",
         (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("int").alias("record"),
@@ -116,52 +114,25 @@ def _with_record_position(spark: SparkSession, records: DataFrame) -> DataFrame:
     )
 
 
-def _split_bound(spark: SparkSession, records: DataFrame) -> int:
-    """Upper bound on the number of file splits behind ``records``.
-
-    A scan partition packs splits until ``maxPartitionBytes`` is used, each split
-    costing at least ``openCostInBytes``; listing files is enough to know the
-    partition count, no data is read.
-    """
-    conf = spark.conf
-    max_bytes = _bytes(conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    open_cost = max(_bytes(conf.get("spark.sql.files.openCostInBytes", "4m")), 1)
-    partitions = records.rdd.getNumPartitions()
-    return partitions * (max_bytes // open_cost + 1)
-
-
-def _bytes(text: str) -> int:
-    """Size setting such as ``134217728b`` or ``128m`` in bytes."""
-    m = re.fullmatch(r"\s*(\d+(?:\.\d+)?)\s*([kmgt]?)i?b?\s*", str(text).lower())
-    if not m:
-        raise ValueError(f"not a byte size: {text!r}")
-    scale = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}[m.group(2)]
-    return int(float(m.group(1)) * scale)
-
-
 def first_article(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """The first article of a dump: earliest file by path, then earliest record.
 
-    Record order inside a file is (split start, position in split), so one pass
-    over the text with a distributed top-1 finds it; no record is numbered.
+    Files are opened in path order until one holds an article, and Spark reads only as
+    many splits of it as it takes to find one.
     """
-    raw = _raw_pieces(spark, path)
-    records = raw.where(F.col("value") != "").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-        F.concat("value", F.lit(RECORD_DELIMITER)).alias("value"),
-    )
-    kept = records.where(has_element(F.col("value"), "revision"))
-    first = kept.orderBy("file", "_block", "_mid").limit(1)
-    return first.select(*article_columns(F.col("value")))
+    parsed = None
+    for file in sorted(_raw_pieces(spark, path).inputFiles()):
+        parsed = load_articles(spark, file)
+        if rows := parsed.take(1):
+            return spark.createDataFrame(rows, parsed.schema)
+    return spark.createDataFrame([], ARTICLES)
 
 
 def parse_id(text: Column, what: str) -> Column:
     """Integer id from element text: ``-1`` when absent, a job failure when bad."""
     return F.when(text == "", F.lit(-1).cast("bigint")).otherwise(
         F.coalesce(
-            text.try_cast("bigint"),
+            F.when(text.rlike(ID_RE), text.try_cast("bigint")),
             F.raise_error(F.concat(F.lit(f"unparsable {what}: '"), text, F.lit("'"))),
         )
     )
@@ -229,7 +200,7 @@ def load_revisions(
 
     ``extra`` names further revision elements (``sha1``, ``comment``, ...) whose
     text is added as columns of the same names. ``page_key`` adds ``page``, a
-    64-bit hash of the file and the page record, identifying one parsed article.
+    number of the page record, so a page that occurs twice is two pages.
     """
     records = page_records(spark, path).where(has_element(F.col("value"), "revision"))
     value = F.col("value")
@@ -238,12 +209,14 @@ def load_revisions(
     front = (["file"] if keep_file else []) + (["page"] if page_key else [])
     parsed = records.select(
         *(["file"] if keep_file else []),
-        *([F.xxhash64("file", "value").alias("page")] if page_key else []),
+        *([F.monotonically_increasing_id().alias("page")] if page_key else []),
         parse_id(element_text(value, "id"), "page id").alias("aid"),
         element_text(value, "title").alias("title"),
         elements(value, "revision").alias("_revs"),
     )
-    exploded = parsed.select(*front, "aid", "title", F.posexplode("_revs").alias("pos", "_rev"))
+    exploded = parsed.select(*front, "aid", "title", F.posexplode_outer("_revs").alias("pos", "_rev"))
+    # The outer form keeps Spark from parsing again to filter out empty lists.
+    exploded = exploded.where(F.col("pos").isNotNull())
     rev = F.col("_rev")
     return exploded.select(
         *front,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revhist.functions.markup import has_element
 from revhist.sources.dumps import RECORD_DELIMITER, article_columns
+from revhist.streaming.feed import ANY_AGE
 
 
 def dump_article_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,6 +28,7 @@ def dump_article_stream(spark: SparkSession, folder: str, files_per_batch: int |
         spark.readStream.format("text")
         .option("lineSep", RECORD_DELIMITER)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

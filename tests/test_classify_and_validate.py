@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import table_dir, write_file
+from small_dumps import table_dir, write_file
 from revhist.operators import classify
 from revhist.plans import validation
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import DUMP_A, write_file
+from small_dumps import DUMP_A, write_file
 from revhist.functions.markup import element_text, elements
 from revhist.sources import dumps
 
@@ -107,15 +107,14 @@ def test_tag_prefix_matches(spark, scratch):
     assert art.title == "a<title>b"
 
 
-def test_space_padded_id_is_accepted(spark, scratch):
-    (art,) = _one_page(spark, scratch, f"<id> 5 </id><revision>{TS}</revision>")
-    assert art.aid == 5
-
-
 @pytest.mark.parametrize(
     "body",
     [
         f"<id>x</id><revision>{TS}</revision>",
+        f"<id> 5 </id><revision>{TS}</revision>",
+        f"<id>5\n</id><revision>{TS}</revision>",
+        f"<id>12345678901234567890</id><revision>{TS}</revision>",
+        "<id>1</id><revision><timestamp>2013-01-01T00:00:00Z\n</timestamp></revision>",
         f"<id></id><revision><id>3</id>{TS}</revision>",
         "<id>1</id><revision><id>3</id></revision>",
         "<id>1</id><revision><id>3</id><timestamp>2013-01-01</timestamp></revision>",
@@ -159,6 +158,7 @@ def test_compressed_dump_loads_the_same(spark, golden, scratch):
 def test_plan_parses_each_record_once(spark, golden):
     plan = dumps.load_revisions(spark, golden[0])._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    assert plan.count("regexp_extract_all") == 1
 
 
 def test_first_article_is_the_first_record_with_a_revision(spark, scratch):

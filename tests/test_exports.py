@@ -6,7 +6,9 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from revhist.functions import times
 from revhist.operators import articles
 from revhist.sinks import text
 from revhist.sources import dumps
@@ -51,3 +53,14 @@ def test_year_group_lines(spark, golden):
     lines = {r.line.split("\t")[0]: r.line for r in text.year_group_lines(dumps.load_revisions(spark, golden[0])).collect()}
     assert lines["2011"] == '2011\t[{"rid":202,"contributor":"","ts":"2011-03-01T00:00:00.000000Z"}]'
     assert lines["2014"].index('"rid":201') < lines["2014"].index('"rid":104')
+
+
+def test_times_print_alike_when_clocks_go_back(spark):
+    stamps = spark.range(1).select(F.timestamp_micros(F.lit(1382837400000000)).alias("ts"))  # 2013-10-27T01:30Z
+    for zone in ("UTC", "Europe/London", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            row = stamps.select(times.iso_instant(F.col("ts")), times.iso_instant_micros(F.col("ts")), times.year_in(F.col("ts"))).first()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert tuple(row) == ("2013-10-27T01:30:00Z", "2013-10-27T01:30:00.000000Z", 2013)

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-from conftest import table_dir
+from small_dumps import table_dir
 from revhist.operators import feed as feed_ops
 from revhist.plans import feed_jobs, merge
 from revhist.schema import FEED

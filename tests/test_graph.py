@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from revhist.functions import components
 from revhist.operators.graph import coediting_components
 from revhist.schema import ARTICLES
 
@@ -49,11 +50,18 @@ def test_components_match_union_find(spark, seed):
     assert got == _brute(articles)
 
 
-def test_long_chain_settles(spark):
+def test_chain_of_a_thousand_articles_takes_few_rounds(spark, monkeypatch):
     ts = dt.datetime(2013, 1, 1)
-    # Made-up chain: article i links contributor z{i} and z{i+1}, so labels travel far.
-    articles = [(i, f"c{i}", [(2 * i, f"z{i:03d}", ts), (2 * i + 1, f"z{i + 1:03d}", ts)]) for i in range(12)]
-    articles.reverse()
+    # Made-up chain: article i links contributor z{i} and z{i+1}.
+    articles = [(i, f"c{i}", [(2 * i, f"z{i:04d}", ts), (2 * i + 1, f"z{i + 1:04d}", ts)]) for i in range(1000)]
+    steps = []
+    store = components.stage
+    monkeypatch.setattr(components, "stage", lambda df, name="stage": steps.append(name) or store(df, name))
     got = {r.contributor: (r.component, r.size) for r in coediting_components(spark.createDataFrame(articles, ARTICLES)).collect()}
-    assert got == _brute(articles)
-    assert set(got.values()) == {("z000", 13)}
+    assert set(got.values()) == {("z0000", 1001)} and len(got) == 1001
+    assert steps.count("component-steps") <= 16
+
+
+def test_no_edges_give_no_components(spark):
+    edges = spark.createDataFrame([(None, 1), (2, None)], "a bigint, b bigint")
+    assert components.connected_components(edges).collect() == []

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from small_dumps import table_dir
 from revhist.operators import activity, compare, feed
 from revhist.sources import dumps
 

@@ -153,7 +153,7 @@ def test_cogroup(pair):
 
 def test_shared_contributors_by_both_routes(pair):
     semi = sorted(r.contributor for r in compare.shared_contributors(*pair).collect())
-    cog = compare.filter_cogrouped(compare.cogroup_by_contributor(*pair), compare.non_empty)
+    cog = compare.filter_cogrouped(*pair, compare.at_least(1))
     assert semi == sorted(r.contributor for r in cog.collect()) == ["", "ann", "bo"]
     swapped = sorted(r.contributor for r in compare.shared_contributors(pair[1], pair[0]).collect())
     assert swapped == semi
@@ -161,7 +161,7 @@ def test_shared_contributors_by_both_routes(pair):
 
 def test_shared_contributors_in_year_by_both_routes(pair):
     semi = [r.contributor for r in compare.shared_contributors_in_year(*pair, 2013).collect()]
-    cog = compare.filter_cogrouped(compare.cogroup_by_contributor(*pair), compare.any_in_year(2013))
+    cog = compare.filter_cogrouped(*pair, compare.any_in_year(2013))
     assert semi == [r.contributor for r in cog.collect()] == ["ann"]
     by_year = {r.year: r.shared for r in compare.shared_contributors_by_year(*pair).collect()}
     assert by_year[2013] == 1 and by_year[2015] == 0
@@ -193,7 +193,7 @@ def test_yearly_job(revs):
 
 
 def test_duplicate_pages(spark, golden, scratch):
-    from conftest import DUMP_A, write_file
+    from small_dumps import DUMP_A, write_file
 
     copy = write_file(scratch, "dup/copy.xml", DUMP_A)
     arts = dumps.load_articles(spark, [golden[0], copy]).withColumn("dump", F.lit("a"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import write_file
+from small_dumps import write_file
 from revhist.operators.activity import identity_reverts
 from revhist.sources import dumps
 

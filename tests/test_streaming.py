@@ -10,7 +10,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_file
+from small_dumps import write_file
 from revhist.schema import FEED
 from revhist.sources import dumps
 from revhist.streaming import feed as S
@@ -89,7 +89,7 @@ def test_contributors_per_day_matches_batch(spark, scratch):
 
 def test_page_activity_matches_batch(spark, scratch):
     rows = _made_up_feed(seed=5)
-    got = _run_stream(spark, scratch, rows, S.page_activity, ["wiki", "page_id"], None)
+    got = S.page_rows(_run_stream(spark, scratch, rows, S.page_activity, ["wiki", "page_id", "contributor"], None))
     df = spark.createDataFrame(rows, FEED).dropDuplicates(["wiki", "rev_id"])
     batch = df.groupBy("wiki", "page_id").agg(
         F.count(F.lit(1)), F.max("ts"), F.max_by("title", F.struct("ts", "rev_id")),
@@ -97,21 +97,32 @@ def test_page_activity_matches_batch(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_feed_upsert_keeps_latest_received(spark, scratch):
+@pytest.mark.parametrize("pieces,per_batch", [(1, None), (4, 1), (6, 4)])
+def test_feed_upsert_keeps_latest_received(spark, scratch, pieces, per_batch):
     rows = _made_up_feed(seed=11)
     out, ck = os.path.join(scratch, "rev"), os.path.join(scratch, "rev_ck")
     watch = os.path.join(scratch, "w")
     os.makedirs(watch)
-    for i, (path, p) in enumerate(_land(spark, rows, os.path.join(scratch, "s"), 4)):
+    for path, p in _land(spark, rows, os.path.join(scratch, "s"), pieces):
         shutil.copyfile(path, os.path.join(watch, f"{p:04d}.parquet"))
-        os.utime(os.path.join(watch, f"{p:04d}.parquet"), (1_600_000_000 + p, 1_600_000_000 + p))
-        S.run(S.revision_upserts(S.read_feed_stream(spark, watch, 1)), S.revisions_writer(out), ck, "append")
-    got = tables.read_latest(spark, out).select("wiki", "rid").collect()
-    assert len(got) == len({(r[1], r[4]) for r in rows})
+    S.run(S.revision_upserts(S.read_feed_stream(spark, watch, per_batch)), S.revisions_writer(out), ck, "append")
+    got = tables.read_latest(spark, out)
+    want = S.revision_upserts(spark.createDataFrame(rows, FEED)).groupBy("wiki", "rid").agg(
+        F.max_by(F.struct(*got.columns), F.struct("received", "event_id")).alias("w")).select("w.*")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_files_of_any_age_are_read(spark, scratch):
+    article = "<page><title>{0}</title><id>{0}</id><revision><timestamp>2013-01-01T00:00:00Z</timestamp></revision></page>"
+    watch, table, ck = (os.path.join(scratch, name) for name in ("landing", "articles", "ck"))
+    for name, mtime in (("1", 1_600_000_000), ("2", 1_600_000_000 - 30 * 86_400)):
+        os.utime(write_file(watch, f"{name}.xml", article.format(name)), (mtime, mtime))
+        ingest.ingest_dump_files(spark, watch, table, ck)
+    assert sorted(r.aid for r in spark.read.parquet(table).collect()) == [1, 2]
 
 
 def test_dump_files_are_ingested_once(spark, scratch, golden):
-    from conftest import DUMP_A, DUMP_B
+    from small_dumps import DUMP_A, DUMP_B
 
     watch = os.path.join(scratch, "landing")
     table, ck = os.path.join(scratch, "articles"), os.path.join(scratch, "ck")
