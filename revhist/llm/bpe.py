@@ -176,6 +176,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     return short.unionByName(joined)
 
 
+_PIECE = pa.schema([("_key", pa.string()), ("_part", pa.int32()), ("_piece", pa.int32()), ("_text", pa.string())])
+
+
 def _encode_spread(texts: DataFrame, tokenizer: str) -> DataFrame:
     """``_key, _ids`` of very long texts whose pieces are encoded by different tasks."""
 
@@ -186,7 +189,7 @@ def _encode_spread(texts: DataFrame, tokenizer: str) -> DataFrame:
                 for k, part in enumerate(encoder.cut.split(text) if encoder.cut else [text]):
                     ends = encoder.pieces(len(part))
                     for a, b in zip([0, *ends[:-1]], ends):
-                        yield pa.RecordBatch.from_pydict({"_key": [key], "_part": [k], "_piece": [number], "_text": [part[a:b]]})
+                        yield pa.RecordBatch.from_pylist([{"_key": key, "_part": k, "_piece": number, "_text": part[a:b]}], schema=_PIECE)
                         number += 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

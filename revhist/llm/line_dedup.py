@@ -89,12 +89,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     selected = StructType.fromDDL("print bigint, around array<struct<window:bigint,start:int,stop:int>>")
     schema = StructType([source.schema["doc"], *selected])
     found = stage(source.mapInArrow(_select(min_words), schema), "line-fingerprints")
-    shared = found.groupBy("print").count().where("count > 1").select("print")
+    # Stored, so that Spark can split the rows of a very frequent print or window in the joins.
+    shared = stage(found.groupBy("print").count().where("count > 1").select("print"), "shared-prints")
     # A line can repeat within one document under a single fingerprint row.
     within = found.where(F.size("around") > F.size(F.array_distinct("around.window")))
     near = found.join(shared, "print").unionByName(within).select("doc", F.explode("around").alias("w")).select("doc", "w.*").distinct()
     place = F.struct("doc", "start", "stop")
     first = near.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    first = stage(first, "first-windows")
     later = near.join(first, "window")
     return later.where((F.col("doc") != F.col("first.doc")) | (F.col("start") >= F.col("first.stop"))).select("doc", "start", "stop").distinct()
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revhist.functions.lineage import stage
+
 CACHE = "content binary, tokenizer string, n_tokens bigint"
 
 #: Texts encoded in one call; a call's tokens are the memory a task needs.
@@ -96,5 +98,5 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     added = ("n_bytes", "n_tokens", "over_limit")
     kept = [docs[c] for c in docs.columns if c != text and c not in added]
     sized = docs.select(F.struct(*kept, F.octet_length(content).cast("bigint").alias("n_bytes")).alias("_row"), digest.alias("content"))
-    rows = sized.join(known(), "content")
+    rows = sized.join(stage(known(), "known-counts"), "content")  # stored, so a text with many copies can be split
     return rows.select("_row.*", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
