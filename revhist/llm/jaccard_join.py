@@ -121,17 +121,19 @@ def _describe(width: int, percent: int, order: Order) -> Callable[[Iterator[pa.R
 def _cut(width: int, order: Order) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, fragments, values = [], [], []
+            rows, sets, sizes, fragments, values = [], [], [], [], []
             for row, found in enumerate(shingle_sets(batch.column(1).to_pylist(), width)):
                 sorted_ = order.sort(found)
                 number = (sorted_ >> np.uint64(_FRAGMENT_BITS)).astype(np.int64)
                 for fragment in np.unique(number).tolist():
                     rows.append(row)
+                    sets.append(int(found.sum().view(np.int64)))
+                    sizes.append(len(found))
                     fragments.append(fragment)
                     values.append(sorted_[number == fragment].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(fragments, pa.int32()), pa.array(values, pa.list_(pa.int64()))],
-                names=["id", "fragment", "shingles"],
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(values, pa.list_(pa.int64()))],
+                names=["id", "set", "n", "fragment", "shingles"],
             )
 
     return cut
@@ -163,21 +165,25 @@ def _could_link(a: str, b: str, percent: int) -> Column:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int, order: Order) -> DataFrame:
-    """``a, b`` of the ``pairs`` (``a, na, b, nb``) that are similar, by counts per fragment."""
-    pairs = stage(pairs, "candidate-pairs")
+    """``a, b`` of the ``pairs`` that are similar, by counts per fragment.
+
+    Rows that repeat an id and its text count once; each text of an id is compared on its own.
+    """
+    pairs = stage(pairs.select("a", "b"), "candidate-pairs")
     ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     ids = stage(ids, "candidate-ids")
     if ids.count() <= SENT_IDS:
         ids = F.broadcast(ids)
     kind = docs.schema["id"].dataType.simpleString()
-    parts = docs.join(ids, "id", "left_semi").mapInArrow(_cut(width, order), f"id {kind}, fragment int, shingles array<bigint>")
+    parts = docs.join(ids, "id", "left_semi").mapInArrow(_cut(width, order), f"id {kind}, set bigint, n bigint, fragment int, shingles array<bigint>")
     parts = stage(parts, "fragments")
     if pairs.count() <= SENT_IDS // 4:
-        pairs = F.broadcast(pairs)  # four numbers each; then only one side's fragments move
-    left = parts.select(F.col("id").alias("a"), "fragment", F.col("shingles").alias("x"))
-    right = parts.select(F.col("id").alias("b"), "fragment", F.col("shingles").alias("y"))
-    counts = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "na", "nb", F.size(F.array_intersect("x", "y")).alias("equal"))
-    total = counts.groupBy("a", "b", "na", "nb").agg(F.sum("equal").alias("equal"))
+        pairs = F.broadcast(pairs)  # two ids each; then only one side's fragments move
+    left = parts.select(F.col("id").alias("a"), F.col("set").alias("sa"), F.col("n").alias("na"), "fragment", F.col("shingles").alias("x"))
+    right = parts.select(F.col("id").alias("b"), F.col("set").alias("sb"), F.col("n").alias("nb"), "fragment", F.col("shingles").alias("y"))
+    two = ["a", "sa", "na", "b", "sb", "nb"]
+    counts = pairs.join(left, "a").join(right, ["b", "fragment"]).select(*two, "fragment", F.size(F.array_intersect("x", "y")).alias("equal"))
+    total = counts.groupBy(*two, "fragment").agg(F.max("equal").alias("equal")).groupBy(*two).agg(F.sum("equal").alias("equal"))
     return total.where(F.col("equal") * 100 >= (F.col("na") + F.col("nb") - F.col("equal")) * percent).select("a", "b")
 
 
@@ -202,12 +208,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     copies = known.join(classes.select("n", "first", "second", F.col("id").alias("one")), ["n", "first", "second"]).where("id <> one").select(F.col("id").alias("a"), F.col("one").alias("b"))
 
     # Shingles that occur in one prefix only lead nowhere.
-    meeting = classes.select("id", F.posexplode("prefix").alias("at", "shingle"))
+    followed = F.transform("prefix", lambda shingle, at: F.struct(shingle.alias("shingle"), F.get("prefix", at - 1).alias("before")))
+    meeting = classes.select("id", F.posexplode(followed).alias("at", "s")).select("id", "at", "s.*")
     counted = meeting.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("any")).where("times > 1")
     shared = stage(meeting.join(counted.select("shingle"), "shingle"), "shared-shingles")
     # alone: prefix shingles that no other prefix holds; rest: shingles behind the prefix.
-    facts = classes.join(shared.groupBy("id").agg(F.count(F.lit(1)).alias("met")), "id")
-    # alone: prefix shingles that no other prefix holds; rest: shingles behind the prefix.
     facts = classes.join(shared.groupBy("id").agg(F.count(F.lit(1)).alias("met"), F.count_if(_is_rare(F.col("shingle"))).alias("met_rare")), "id")
     size, rare = F.size("prefix"), F.size(F.filter("prefix", _is_rare))
     facts = facts.select(
@@ -218,8 +223,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     rows = shared.join(facts, "id")
     typical = rows.groupBy("shingle").agg(F.min(F.struct("alone", "id", "n", "end", "alone_rare")).alias("t"))
     near = rows.alias("a").join(typical.select("shingle", "t.*").alias("b"), "shingle").where((F.col("a.id") != F.col("b.id")) & _could_link("a", "b", percent))
-    near = near.groupBy(F.col("a.id").alias("a"), F.col("a.n").alias("na"), F.col("b.id").alias("b"), F.col("b.n").alias("nb")).agg(F.count(F.lit(1)).alias("met"))
-    best = near.groupBy("a", "na").agg(F.max(F.struct("met", "b", "nb")).alias("t")).select("a", "na", "t.b", "t.nb")
+    near = near.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count(F.lit(1)).alias("met"))
+    best = near.groupBy("a").agg(F.max(F.struct("met", "b")).alias("t")).select("a", "t.b")
     links = stage(_similar(best, source, width, percent, order), "links")
 
     groups = stage(connected_components(links), "linked-groups")
@@ -230,13 +235,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     # Two similar sets differ so little that their first equal shingle comes early in both.
     need = _needed("a.n", "b.n", percent)
     early = (F.col("a.at") + need <= F.col("a.n")) & (F.col("b.at") + need <= F.col("b.n"))
-    met = rows.alias("a").join(rows.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart & early & _could_link("a", "b", percent))
+    # Where the shingles before are equal too, the two have met there already.
+    begins = ~F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False))
+    met = rows.alias("a").join(rows.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart & begins & early & _could_link("a", "b", percent))
     rest = F.when(F.col("a.end") <= F.col("b.end"), F.col("a.rest")).otherwise(F.col("b.rest"))
     met = stage(met.select(F.col("a.id").alias("a"), F.col("a.n").alias("na"), F.col("b.id").alias("b"), F.col("b.n").alias("nb"), rest.alias("rest")).distinct(), "met-pairs")
     prefixes = classes.select(F.col("id").alias("a"), F.col("prefix").alias("x")), classes.select(F.col("id").alias("b"), F.col("prefix").alias("y"))
     met = met.join(prefixes[0], "a").join(prefixes[1], "b").where(F.size(F.array_intersect("x", "y")) + F.col("rest") >= _needed("na", "nb", percent))
-    pairs = met.select("a", "na", "b", "nb")
-    more = _similar(pairs, source, width, percent, order)
+    more = _similar(met, source, width, percent, order)
 
     joined = connected_components(copies.unionByName(links).unionByName(more))
     found = sets.select("id", "n").join(joined.withColumnRenamed("node", "id"), "id", "left")

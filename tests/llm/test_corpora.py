@@ -57,6 +57,10 @@ def test_groups_of_odd_tables(spark):
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")]
     found = jaccard_join.similar_groups(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted(str(r.component_id) for r in found) == ["1", "1", "None"]
+    half, other = "a b c d e f g h i j k l", "a b c d e f g h q r s t"
+    rows = [(1, half), (1, half), (2, other), (2, other), (3, half), (3, "x y z u v w"), (4, "x y z u v w")]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 2), (3, 1), (4, 1)}
 
 
 def test_repeated_passages_are_deleted_once(spark):
