@@ -93,7 +93,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     shared = stage(found.groupBy("print").count().where("count > 1").select("print"), "shared-prints")
     # A line can repeat within one document under a single fingerprint row.
     within = found.where(F.size("around") > F.size(F.array_distinct("around.window")))
-    near = found.join(shared, "print").unionByName(within).select("doc", F.explode("around").alias("w")).select("doc", "w.*").distinct()
+    near = found.join(shared, "print").unionByName(within).select("doc", F.explode("around").alias("w")).select("doc", "w.*")
+    near = stage(near, "near-windows")  # a window listed twice for one place is harmless: it repeats only itself
     place = F.struct("doc", "start", "stop")
     first = near.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     first = stage(first, "first-windows")
