@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revhist.functions.ranking import rank_rows, top_rows
-from revhist.functions.times import year_in
+from revhist.functions.times import day_in, year_in
 
 
 def with_year(revisions: DataFrame, zone: Column | str = "UTC", name: str = "year") -> DataFrame:
@@ -239,3 +239,44 @@ def identity_reverts(revisions: DataFrame) -> DataFrame:
 def reverts_per_year(reverts: DataFrame, zone: str = "UTC") -> DataFrame:
     """Identity reverts per year."""
     return with_year(reverts, zone).groupBy("year").agg(F.count(F.lit(1)).alias("reverts"))
+
+
+def contributor_retention(revisions: DataFrame) -> DataFrame:
+    """How many of each month's newcomers still revise in later months.
+
+    ``cohort`` is the first day of the UTC month of a contributor's earliest revision,
+    ``months_later`` counts calendar months from there, and ``contributors`` is the number
+    of the cohort's contributors with a revision in that month. Months without any give no
+    row. A contributor's months are few, however many revisions it made, so one small set
+    for each contributor is all that is gathered.
+    """
+    day = day_in(F.col("ts"))
+    months = revisions.select("contributor", (F.year(day) * 12 + F.month(day) - 1).alias("month"))
+    active = months.groupBy("contributor").agg(F.collect_set("month").alias("months"))
+    first = F.array_min("months")
+    later = active.select(first.alias("first"), F.explode(F.transform("months", lambda m: m - first)).alias("months_later"))
+    counts = later.groupBy("first", "months_later").agg(F.count(F.lit(1)).alias("contributors"))
+    cohort = F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1))
+    return counts.select(cohort.alias("cohort"), "months_later", "contributors")
+
+
+def with_length_change(revisions: DataFrame) -> DataFrame:
+    """Add how much ``text_length`` grew since the revision listed before it on its ``page``."""
+    before = F.lag("text_length", 1, 0).over(Window.partitionBy("page").orderBy("pos"))
+    return revisions.withColumn("length_change", F.col("text_length") - before)
+
+
+def with_earlier_revisions(revisions: DataFrame) -> DataFrame:
+    """Add the number of revisions that the same contributor made at a strictly earlier ``ts``.
+
+    Revisions are ranked within one contributor's day only, and the counts of its earlier
+    days are added, so the history of a very busy account is never sorted in one task.
+    ``revisions`` is read twice; store it before if it is costly.
+    """
+    rows = revisions.withColumn("_day", day_in(F.col("ts")))
+    before = Window.partitionBy("contributor").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("contributor", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    days = days.select("contributor", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    same_day = F.rank().over(Window.partitionBy("contributor", "_day").orderBy("ts")) - 1
+    ranked = rows.withColumn("_same_day", same_day).join(days, ["contributor", "_day"])
+    return ranked.select(*[ranked[c] for c in revisions.columns], (F.col("_earlier") + F.col("_same_day")).alias("earlier_revisions"))
