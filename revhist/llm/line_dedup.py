@@ -1,19 +1,20 @@
-"""Delete passages that repeat word for word across documents, line by line.
-
-A passage is a run of whole lines with at least ``min_words`` words. For every line,
-the shortest window of lines from it on, and the shortest one up to it, that hold so
-many words are looked at, and the line with the smallest hash in each window is
-selected as a fingerprint. Equal runs have equal windows, so they share fingerprints
-for certain, while most lines are never selected.
-
-Fingerprints that occur once are dropped. Around the others, matches are extended both
-ways: the windows that selected a fingerprint reach before and after it and are
-compared by a hash over all their lines. Of equal windows the first one, by document
-id and line, stays; the lines of the later ones are deleted. Together these windows
-cover every line of a repeated run, whichever documents share which part of it.
-
-Only hashes are exchanged between tasks, counted there before; the texts are moved once,
-to meet the lines to delete.
+"""Delete passages that repeat word for word across documents, wherever in a line they stand.
+
+A passage is a run of at least ``min_words`` words, however it is broken into lines. It
+repeats if each window of ``min_words`` words in it also stands at an earlier place, so
+windows are what is compared, one from each word on. Most occur once and are never moved:
+the shorter run of words with the smallest hash in a window is its fingerprint, equal
+windows have equal fingerprints, and neighbours mostly share theirs. Fingerprints are
+counted first. Those that occur again are marked in a bit table, and only windows with a
+marked fingerprint are compared; a bit that was set for another one costs time, never a
+passage.
+
+Of equal windows the first one, by document id and word, stays; the words of the later ones
+are deleted. Together these windows cover a repeated passage to its last word on both
+sides, whichever documents share which part of it.
+
+Only hashes are exchanged between tasks; the texts are moved once, to meet the words to
+delete.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,94 +31,155 @@ from pyspark.sql.types import StructType
 from revhist.functions.lineage import stage
 from revhist.llm import words
 
-_WINDOW = pa.struct([("window", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+#: Most bits of the table of repeated fingerprints (64 MB). It has 16 for each up to there.
+MOST_BITS = 1 << 29
 
+_BLANK = b" \t\n\x0b\x0c\r"
 
-def windows(hashes: np.ndarray, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and stop of the shortest windows from every line on and up to every line."""
-    total = np.concatenate(([0], np.cumsum(sizes)))
-    n = len(sizes)
-    stop = np.searchsorted(total, total[:n] + min_words)
-    start = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    ahead, back = np.flatnonzero(stop <= n), np.flatnonzero(start >= 0)
-    found = np.unique(np.concatenate([np.stack([ahead, stop[ahead]], 1), np.stack([start[back], back + 1], 1)]), axis=0)
-    return found[:, 0], found[:, 1]
 
+def fingerprints(hashes: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint, first window and number of windows of each stretch that shares one.
 
-def fingerprints(hashes: np.ndarray, sizes: np.ndarray, min_words: int) -> list[tuple[int, list[tuple[int, int, int]]]]:
-    """Each selected line's hash with the ``(hash, start, stop)`` of its windows."""
-    selected: dict[int, list[tuple[int, int, int]]] = {}
-    signed = hashes.view(np.int64)
-    for a, b in zip(*(x.tolist() for x in windows(hashes, sizes, min_words))):
-        least = int(signed[a]) if b == a + 1 else int(signed[a:b].min())
-        whole = least if b == a + 1 else int(words.shingles(hashes[a:b], b - a).view(np.int64)[0])
-        selected.setdefault(least, []).append((whole, a, b))
-    return list(selected.items())
+    ``ends`` has for every word where its text ends; no window reaches beyond.
+    """
+    width = (min_words + 1) // 2
+    if len(hashes) < min_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    least, covered, span = words.long_shingles(hashes, width), 1, min_words - width + 1
+    while covered < span:
+        step = min(covered, span - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    at = np.flatnonzero(np.arange(len(least)) + min_words <= ends[: len(least)])
+    prints = least[at].view(np.int64)
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = (prints[1:] != prints[:-1]) | (at[1:] != at[:-1] + 1)
+    first = np.flatnonzero(new)
+    return prints[first], at[first], np.diff(np.append(first, len(at)))
+
+
+def _texts(column: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, word hashes, and for each row and word where its text starts and ends."""
+    for members, data, starts in words.runs(column.to_pylist()):
+        at, hashes = words.words(data)
+        bounds = np.searchsorted(at, starts)
+        yield members, hashes, bounds, np.repeat(bounds[1:], np.diff(bounds))
 
 
 def _select(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, prints, around = [], [], []
-            for members, data, starts in words.runs(batch.column(1).to_pylist()):
-                at, hashes, sizes = words.lines(data)
-                of_row = np.searchsorted(at, starts)
-                for k, row in enumerate(members):
-                    part = slice(of_row[k], of_row[k + 1])
-                    if sizes[part].sum() >= min_words:
-                        for print_, found in fingerprints(hashes[part], sizes[part], min_words):
-                            rows.append(row)
-                            prints.append(print_)
-                            around.append([{"window": w, "start": a, "stop": b} for w, a, b in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(prints, pa.int64()), pa.array(around, pa.list_(_WINDOW))],
-                names=["doc", "print", "around"],
-            )
+            for _, hashes, _, ends in _texts(batch.column(0)):
+                prints, _, sizes = fingerprints(hashes, ends, min_words)
+                # A stretch longer than a window can reach holds its fingerprint more than once.
+                yield pa.RecordBatch.from_arrays([pa.array(prints), pa.array(np.where(sizes > min_words // 2 + 1, 2, 1))], names=["print", "n"])
 
     return select
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
-    """``doc, start, stop``: the runs of lines of ``docs`` that repeat an earlier run.
-
-    ``doc`` is a struct of the document's ``id`` and the hash ``content`` of its text, so
-    rows with one id and several texts don't mix. Runs are given by the number of their
-    first line and of the line after their last, and may overlap. A run doesn't repeat
-    one that it overlaps. Null and empty texts have no runs.
+def _compared(min_words: int, table: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members, hashes, bounds, ends in _texts(batch.column(2)):
+                prints, first, sizes = fingerprints(hashes, ends, min_words)
+                bit = prints & (64 * len(table) - 1)
+                marked = (table[bit >> 6] >> (bit & 63)) & 1 == 1
+                first, sizes = first[marked], sizes[marked]
+                at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                row = np.searchsorted(bounds, at, side="right") - 1
+                whole = words.long_shingles(hashes, min_words)[at] if len(at) else np.zeros(0, np.uint64)
+                of = pa.array(row + members.start)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(whole.view(np.int64)), pa.array((at - bounds[row]).astype(np.int32))],
+                    names=["id", "content", "window", "start"],
+                )
+
+    return compared
+
+
+def _marked(prints: DataFrame) -> np.ndarray:
+    """A table of bits, set at the last digits of each of ``prints``."""
+    size = 1 << 10
+    while size < min(MOST_BITS, 16 * prints.count()):
+        size *= 2
+    bit = F.col("print").bitwiseAND(F.lit(size - 1))
+    cells = prints.select(F.shiftright(bit, 6).alias("cell"), F.expr("shiftleft(1L, cast(print & 63 as int))").alias("bit"))
+    found = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(size // 64, dtype=np.int64)
+    table[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    return table
+
+
+def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
+    """``id, content, start``: the windows of ``min_words`` words that repeat an earlier one.
+
+    ``content`` is a hash of the document's text, so rows with one id and several texts
+    don't mix; ``start`` is the number of the window's first word. A window doesn't repeat
+    one that it overlaps. Null and empty texts have no windows.
     """
-    doc = F.struct(docs[key].alias("id"), F.xxhash64(docs[text]).alias("content"))
-    source = docs.where(docs[text] != "").select(doc.alias("doc"), docs[text].alias("text"))
-    selected = StructType.fromDDL("print bigint, around array<struct<window:bigint,start:int,stop:int>>")
-    schema = StructType([source.schema["doc"], *selected])
-    found = stage(source.mapInArrow(_select(min_words), schema), "line-fingerprints")
-    # Stored, so that Spark can split the rows of a very frequent print or window in the joins.
-    shared = stage(found.groupBy("print").count().where("count > 1").select("print"), "shared-prints")
-    # A line can repeat within one document under a single fingerprint row.
-    within = found.where(F.size("around") > F.size(F.array_distinct("around.window")))
-    near = found.join(shared, "print").unionByName(within).select("doc", F.explode("around").alias("w")).select("doc", "w.*")
-    near = stage(near, "near-windows")  # a window listed twice for one place is harmless: it repeats only itself
-    place = F.struct("doc", "start", "stop")
-    first = near.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    first = stage(first, "first-windows")
-    later = near.join(first, "window")
-    return later.where((F.col("doc") != F.col("first.doc")) | (F.col("start") >= F.col("first.stop"))).select("doc", "start", "stop").distinct()
+    source = docs.where(docs[text] != "").select(docs[key].alias("id"), F.xxhash64(docs[text]).alias("content"), docs[text].alias("text"))
+    found = source.select("text").mapInArrow(_select(min_words), "print bigint, n bigint")
+    shared = stage(found.groupBy("print").agg(F.sum("n").alias("n")).where("n > 1").select("print"), "shared-prints")
+    schema = StructType([source.schema["id"], *StructType.fromDDL("content bigint, window bigint, start int")])
+    # Stored, so that Spark can split the rows of a very frequent window in the join.
+    near = stage(source.mapInArrow(_compared(min_words, _marked(shared)), schema), "near-windows")
+    first = near.groupBy("window").agg(F.min(F.struct("id", "content", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = stage(first.where("n > 1").select("window", "first.*").toDF("window", "first_id", "first_content", "first_start"), "first-windows")
+    same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("first_content"))
+    return near.join(first, "window").where(~same | (F.col("start") >= F.col("first_start") + min_words)).select("id", "content", "start")
+
+
+def without_words(text: str, starts: np.ndarray, min_words: int) -> tuple[str, int]:
+    """``text`` without the windows at ``starts``, and how many lines that shortened or removed.
+
+    Lines that lose all their words go with their line break, others keep it.
+    """
+    raw = text.encode("utf-8", "surrogatepass")
+    data = np.frombuffer(raw, dtype=np.uint8)
+    at, breaks = np.append(words.words(data)[0], len(raw)).tolist(), np.flatnonzero(words.NEWLINE[data])
+    starts = np.unique(starts)
+    new = np.flatnonzero(np.diff(starts) > min_words)
+
+    def end(word: int) -> int:
+        return at[word] + len(raw[at[word] : at[word + 1]].rstrip(_BLANK))
+
+    kept, done, count, counted = [], 0, 0, -1
+    for a, b in zip(starts[np.append(0, new + 1)].tolist(), (starts[np.append(new, len(starts) - 1)] + min_words).tolist()):
+        start, stop = at[a], at[b]
+        low, high = np.searchsorted(breaks, [start, at[b - 1]]).tolist()
+        count += high - max(low, counted + 1) + 1
+        counted = high
+        line = int(breaks[low - 1]) + 1 if low else 0
+        whole = a == 0 or at[a - 1] < line
+        after = raw.find(b"\n", end(b - 1), stop)
+        if after >= 0:
+            start, stop = (line, after + 1) if whole else (end(a - 1), after)
+        elif stop == len(raw):
+            start = max(line - 1, 0) if whole else end(a - 1)
+        kept.append(raw[done:start])
+        done = stop
+    kept.append(raw[done:])
+    return b"".join(kept).decode("utf-8", "surrogatepass"), count
 
 
 def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, count: str = "n_deleted") -> DataFrame:
-    """``docs`` with later repeats of passages deleted and the number of lines gone in ``count``.
+    """``docs`` with later repeats of passages deleted and the number of lines they stood in in ``count``.
 
-    Every row stays, with all columns; a text may end up empty, a null text stays null.
-    Documents count as earlier by ``key`` (null first). Rows that repeat both id and text
-    are treated alike. A column that is already called ``count`` is replaced.
+    Passages are deleted to the word: lines that held more keep the rest. Every row stays,
+    with all columns; a text may end up empty, a null text stays null. Documents count as
+    earlier by ``key`` (null first). Rows that repeat both id and text are treated alike. A
+    column that is already called ``count`` is replaced.
     """
-    runs = repeated_lines(docs, key, text, min_words)
-    gone = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("_runs"))
-    gone = gone.select(F.col("doc.id").alias("_id"), F.col("doc.content").alias("_content"), "_runs")
+    gone = repeated_windows(docs, key, text, min_words).groupBy("id", "content").agg(F.collect_list("start").alias("_starts"))
     kept = [c for c in docs.columns if c not in (text, count)]
     rows = docs.withColumn("_content", F.xxhash64(docs[text])).alias("d")
-    joined = rows.join(gone.hint("shuffle_hash").alias("g"), F.col(f"d.{key}").eqNullSafe(F.col("g._id")) & (F.col("d._content") == F.col("g._content")), "left")
-    lines = F.split(F.col(f"d.{text}"), "\n", -1)
-    left = F.filter(lines, lambda _, k: ~F.exists("_runs", lambda run: (run["start"] <= k) & (k < run["stop"])))
-    new_text = F.when(F.col("_runs").isNull(), F.col(f"d.{text}")).otherwise(F.array_join(left, "\n"))
-    deleted = F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    return joined.select(*[F.col(f"d.{c}") for c in kept], new_text.alias(text), deleted.cast("bigint").alias(count))
+    joined = rows.join(gone.hint("shuffle_hash").alias("g"), F.col(f"d.{key}").eqNullSafe(F.col("g.id")) & (F.col("d._content") == F.col("g.content")), "left")
+
+    @F.pandas_udf("text string, count bigint")
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        left = [(None, 0) if x is None else without_words(x, at, min_words) for x, at in zip(texts, starts)]
+        return pd.DataFrame(left, columns=["text", "count"])
+
+    # Only texts that lose words are sent through the function.
+    changed = F.col("_starts").isNotNull()
+    joined = joined.select(*[F.col(f"d.{c}") for c in kept], F.col(f"d.{text}").alias("_text"), changed.alias("_changed"), cut(F.when(changed, F.col(f"d.{text}")), "_starts").alias("_cut"))
+    return joined.select(*kept, F.when(F.col("_changed"), F.col("_cut.text")).otherwise(F.col("_text")).alias(text), F.col("_cut.count").alias(count))

@@ -142,3 +142,17 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = total * np.uint64(_POWER) + hashes[k : k + len(total)]
     return mix(total)
+
+
+def long_shingles(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Like :func:`shingles`, in the same time for any ``width``; none if there are fewer words.
+
+    The values differ from those of :func:`shingles`.
+    """
+    n = len(hashes) - width + 1
+    if n <= 0:
+        return hashes[:0]
+    up, down = _powers(len(hashes))
+    total = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=total[1:])
+    return mix((total[width:] - total[:n]) * down[:n])

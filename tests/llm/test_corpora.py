@@ -82,6 +82,37 @@ def test_repeated_passages_are_deleted_once(spark):
     assert line_dedup.delete_repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_passages_inside_lines_match_brute_force(spark):
+    rnd, size = random.Random(5), 12
+    rows, passages = [], [[f"p{rnd.randrange(9999)}" for _ in range(n)] for n in (12, 13, 20, 40, 11)]
+    for key in range(120):
+        text = []
+        for _ in range(rnd.randint(1, 4)):
+            passage = rnd.choice(passages)
+            cut = rnd.choice([0, 0, rnd.randrange(len(passage))])
+            text += [f"w{rnd.randrange(9999)}" for _ in range(rnd.randint(0, 9))] + passage[cut:]
+        rows.append((key, "".join(w + rnd.choice([" ", " ", " ", "\n"]) for w in text)))
+    rows += [(120, "so " * 40), (121, "so " * 5 + "on " * 30)]
+    seen, want = {}, {}
+    for key, text in rows:
+        found, gone = text.split(), set()
+        for k in range(len(found) - size + 1):
+            first = seen.setdefault(tuple(found[k : k + size]), (key, k))
+            if first[0] != key or k >= first[1] + size:
+                gone.update(range(k, k + size))
+        want[key] = [w for k, w in enumerate(found) if k not in gone]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, DOCS).repartition(5), min_words=size).collect()
+    assert {r.doc_id: r.text.split() for r in found} == want
+    assert {r.doc_id for r in found if r.n_deleted} == {key for key, text in rows if text.split() != want[key]}
+
+
+def test_lines_keep_the_words_around_a_passage(spark):
+    passage = " ".join(f"p{k}" for k in range(50))
+    rows = [(1, passage), (2, f"before {passage} after\nnext"), (3, f"one\ntwo {passage}\nthree"), (4, f"one\n{passage} two")]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: (r.text, r.n_deleted) for r in found} == {1: (passage, 0), 2: ("before after\nnext", 1), 3: ("one\ntwo\nthree", 1), 4: ("one\ntwo", 1)}
+
+
 def test_leaks_survive_replaced_words(spark):
     rnd = random.Random(9)
     words = lambda n: [f"t{rnd.randrange(10_000)}" for _ in range(n)]
