@@ -1,10 +1,11 @@
 """Find benchmark passages in training documents, also with some words replaced.
 
-Texts are compared as words without punctuation and case. A fixed mask is laid at every
-word: the words under its ones are hashed together, the others may be anything, so a
-passage is still hit where single words were replaced. Hashes of the benchmark are joined
-with those of the documents; every hit gives one way to lay an item along a document,
-and the words around the hit are compared place by place. Enough equal words make a leak.
+Texts are compared as words without punctuation and case. If few of a passage's words are replaced, some
+of those between them still stand together: of 20 words with 4 replaced, 4 in a row are
+left somewhere. So every run of that many words is a seed. Seeds of the benchmark are
+joined with those of the documents; every hit gives one way to lay an item along a
+document, and the words around the hit are compared place by place. Enough equal words
+make a leak. As the seeds are no longer than what must be left, no leak is missed.
 
 All of it is DataFrame operations. Documents are never shuffled: their hashes pass by the
 benchmark's, which are sent to every task in slices of at most :data:`SLICE_HASHES`, one
@@ -13,57 +14,86 @@ pass over the documents for each slice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revhist.functions.lineage import stage
 
-#: Ones are words that count, zeros may be any word.
-MASKS = ("110100110101", "101101001011")
+#: Most words in a seed.
+WIDEST = 4
+
+#: Items with fewer words are too short to tell.
+SHORTEST = 12
 
 #: Most benchmark hashes sent to the tasks at a time: some tens of MB.
 SLICE_HASHES = 250_000
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def word_hashes(text: Column) -> Column:
     """Hash of every run of letters and digits, in small letters."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(found, lambda word: F.xxhash64(word))
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+
+
+def seed_width(size: int, share: float) -> int:
+    """How many words in a row are left for certain if ``share`` of ``size`` words are, at most :data:`WIDEST`."""
+    equal = next(n for n in range(size + 1) if n / size >= share)
+    return max(1, min(WIDEST, -(-equal // (size - equal + 1))))
 
 
-def _seeds(rows: DataFrame, hashes: str) -> DataFrame:
-    """``rows`` once for each place ``at`` and mask, with the hash ``seed`` of the words under it."""
-    span = max(map(len, MASKS))
-    placed = rows.where(F.size(hashes) >= span).select("*", F.explode(F.sequence(F.lit(0), F.size(hashes) - span)).alias("at"))
-    seeds = [F.xxhash64(F.lit(k), *[F.get(hashes, F.col("at") + j) for j, c in enumerate(mask) if c == "1"]) for k, mask in enumerate(MASKS)]
-    return placed.select("*", F.explode(F.array(*seeds)).alias("seed"))
+def _seed(hashes: str, width: int) -> Column:
+    return F.xxhash64(F.lit(width), *[F.get(hashes, F.col("at") + j) for j in range(width)])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text", window: int = 20, share: float = 0.8) -> DataFrame:
     """``doc_id, item_id, overlap, at``: one row for each document and benchmark item it holds.
 
-    Of the ``window`` words around a hit (all words of a shorter item), at least ``share``
-    must stand in the document at the same distances. ``overlap`` is the largest share
-    found, ``at`` the number of the word in the document where the first such stretch
-    starts. Both tables' ids keep their names and types. Items shorter than a mask (12
-    words) are too short to tell and never found; null and empty texts hold nothing.
+    Of some ``window`` words in a row of the item (all words of a shorter item), at least
+    ``share`` must stand in the document at the same distances.
+    ``overlap`` is the largest share found, ``at`` the number of the word in the document
+    where the first such stretch starts. Both tables' ids keep their names and types. Items
+    under 12 words are never found; null and empty texts hold nothing.
     """
-    items = benchmark.select(F.col(item).alias("_item"), word_hashes(F.col(text)).alias("_words"))
-    size = F.least(F.lit(window), F.size("_words"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - (window - max(map(len, MASKS))) // 2, F.size("_words") - size))
-    tests = _seeds(items, "_words").select("_item", "seed", (F.col("at") - start).alias("_lead"), size.alias("_size"), F.slice("_words", start + 1, size).alias("_part"))
+    items = benchmark.select(F.col(item).alias("_item"), word_hashes(F.col(text)).alias("_words")).where(F.size("_words") >= SHORTEST)
+    items = items.withColumn("_size", F.least(F.lit(window), F.size("_words")))
+    items = items.withColumn("_least", F.lit(share))
+    widths = {(r["_size"], r["_least"]): seed_width(r["_size"], r["_least"]) for r in items.select("_size", "_least").distinct().collect()}
+    used = sorted(set(widths.values())) or [WIDEST]
+    width = F.coalesce(*[F.when((F.col("_size") == n) & (F.col("_least") == part), v) for (n, part), v in widths.items()], F.lit(WIDEST))
+    # One seed is enough where all words must be equal.
+    last = F.when(F.col("_least") == 1.0, F.size("_words") - F.col("_size")).otherwise(F.size("_words") - F.col("_width"))
+    placed = items.withColumn("_width", width).select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    start = F.greatest(F.lit(0), F.col("at") + F.col("_width") - window)
+    seed = F.coalesce(*[F.when(F.col("_width") == v, _seed("_words", v)) for v in used])
+    reach = 2 * window - used[0]
+    part = F.slice("_words", start + 1, F.col("at") + window - start)
+    tests = placed.select("_item", seed.alias("seed"), (F.col("at") - start).alias("_lead"), "_size", "_least", part.alias("_part"))
     tests = stage(tests.distinct(), "benchmark-seeds")
     slices = max(1, -(-tests.count() // SLICE_HASHES))
 
-    sources = docs.select(F.col(key).alias("_doc"), word_hashes(F.col(text)).alias("_text"))
+    sources = docs.select(F.col(key).alias("_doc"), word_hashes(F.col(text)).alias("_text")).where(F.size("_text") >= used[0])
+    sources = sources.select("*", F.explode(F.sequence(F.lit(0), F.size("_text") - used[0])).alias("at"))
+    sources = sources.select("*", F.explode(F.array(*[_seed("_text", v) for v in used])).alias("seed"))
     hits = None
     for k in range(slices):
-        part = tests.where(F.pmod(F.col("seed"), F.lit(slices)) == k)
-        found = _seeds(sources, "_text").join(F.broadcast(part), "seed")
+        found = sources.join(F.broadcast(tests.where(F.pmod(F.col("seed"), F.lit(slices)) == k)), "seed")
         start = F.col("at") - F.col("_lead")
-        equal = [F.when((start + j >= 0) & (F.get("_text", F.greatest(start + j, F.lit(0))) == F.get("_part", F.lit(j))), 1).otherwise(0) for j in range(window)]
-        matched = sum(equal[1:], equal[0]) / F.col("_size")
-        found = found.select("_doc", "_item", matched.alias("overlap"), start.alias("at")).where(F.col("overlap") >= share)
+        # Equal words as bits, so that every stretch around the hit is counted in one step.
+        equal = [(start + j >= 0) & (F.get("_text", F.greatest(start + j, F.lit(0))) == F.get("_part", F.lit(j))) for j in range(reach)]
+        cells = [reduce(Column.__add__, [F.when(e, F.lit(1 << j).cast("bigint")).otherwise(0) for j, e in enumerate(equal[c : c + 60])]) for c in range(0, reach, 60)]
+        found = found.select("_doc", "_item", "_size", "_least", start.alias("_start"), *[cell.alias(f"_equal{c}") for c, cell in enumerate(cells)])
+        shares = []
+        for first in range(window - used[0] + 1):
+            bits = ((1 << window) - 1) << first
+            counts = [F.bit_count(F.col(f"_equal{c}").bitwiseAND(F.lit(bits >> 60 * c & (1 << 60) - 1).cast("bigint"))) for c in range(len(cells))]
+            shares.append(reduce(Column.__add__, counts) / F.col("_size"))
+        found = found.select("_doc", "_item", "_least", "_start", F.array(*shares).alias("_shares"))
+        found = found.select("_doc", "_item", "_least", F.array_max("_shares").alias("overlap"), "_start", "_shares").where("overlap >= _least")
+        begins = F.coalesce(*[F.when(F.get("_shares", F.lit(n)) >= F.col("_least"), F.col("_start") + n) for n in range(len(shares))])
+        found = found.select("_doc", "_item", "overlap", begins.alias("at"))
         hits = found if hits is None else hits.unionByName(found)
     return hits.groupBy(F.col("_doc").alias(key), F.col("_item").alias(item)).agg(F.max("overlap").alias("overlap"), F.greatest(F.min("at"), F.lit(0)).alias("at"))
 

@@ -134,6 +134,25 @@ def test_leaks_survive_replaced_words(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()) == [3, 4, 6, 7, 8]
 
 
+def test_no_leak_with_enough_equal_words_is_missed(spark):
+    rnd = random.Random(12)
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in (*range(12, 21), 30)}
+    rows, want = [], {}
+    for n, item in items.items():
+        first, size = rnd.randrange(n - 19) if n > 20 else 0, min(n, 20)
+        allowed = size - -(-size * 4 // 5)
+        places = list(combinations(range(size), allowed))
+        chosen = rnd.sample(places, min(60, len(places))) + ([(3, 7, 11)] if n == 15 else [])
+        for gone in [*chosen, *(rnd.sample(range(size), allowed + 1) for _ in range(20))]:
+            text = [f"new{k}" if k in gone else w for k, w in enumerate(item[first : first + size])]
+            if len(gone) == allowed:
+                want[len(rows)] = n
+            rows.append((len(rows), " ".join(["before", *text, "after"])))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id int, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert {r.doc_id: r.item_id for r in found} == want
+
+
 def test_rules_come_first_and_trust_spreads_along_links(spark):
     link = '<a class="x" href="https://{}/p">x</a>'
     rules = [url_trust.Rule("allow", "good.example", "/"), url_trust.Rule("block", "bad.example", "/"), url_trust.Rule("allow", "ok.bad.example", "/en/")]
