@@ -1,6 +1,7 @@
 """Find benchmark passages in training documents, also with some words replaced.
 
-Texts are compared as words without punctuation and case. If few of a passage's words are replaced, some
+Texts are compared as words without punctuation and case; scripts that put no spaces
+between words count each character as one. If few of a passage's words are replaced, some
 of those between them still stand together: of 20 words with 4 replaced, 4 in a row are
 left somewhere. So every run of that many words is a seed. Seeds of the benchmark are
 joined with those of the documents; every hit gives one way to lay an item along a
@@ -24,17 +25,18 @@ from revhist.functions.lineage import stage
 #: Most words in a seed.
 WIDEST = 4
 
-#: Items with fewer words are too short to tell.
-SHORTEST = 12
+#: Items with fewer words count only if all of them are there: with one replaced they often say something else.
+EXACT_BELOW = 12
 
 #: Most benchmark hashes sent to the tasks at a time: some tens of MB.
 SLICE_HASHES = 250_000
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 
 
 def word_hashes(text: Column) -> Column:
-    """Hash of every run of letters and digits, in small letters."""
+    """Hash of every run of letters and digits, in small letters, and of every character of unspaced scripts."""
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
 
 
@@ -52,14 +54,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
     """``doc_id, item_id, overlap, at``: one row for each document and benchmark item it holds.
 
     Of some ``window`` words in a row of the item (all words of a shorter item), at least
-    ``share`` must stand in the document at the same distances.
+    ``share`` must stand in the document at the same distances; of items under 12 words, all.
     ``overlap`` is the largest share found, ``at`` the number of the word in the document
-    where the first such stretch starts. Both tables' ids keep their names and types. Items
-    under 12 words are never found; null and empty texts hold nothing.
+    where the first such stretch starts. Both tables' ids keep their names and types. An
+    item of a word or two is found wherever these words are; null and empty texts hold nothing.
     """
-    items = benchmark.select(F.col(item).alias("_item"), word_hashes(F.col(text)).alias("_words")).where(F.size("_words") >= SHORTEST)
+    items = benchmark.select(F.col(item).alias("_item"), word_hashes(F.col(text)).alias("_words")).where(F.size("_words") > 0)
     items = items.withColumn("_size", F.least(F.lit(window), F.size("_words")))
-    items = items.withColumn("_least", F.lit(share))
+    exact = F.size("_words") < EXACT_BELOW
+    items = items.withColumn("_least", F.when(exact, 1.0).otherwise(share))
     widths = {(r["_size"], r["_least"]): seed_width(r["_size"], r["_least"]) for r in items.select("_size", "_least").distinct().collect()}
     used = sorted(set(widths.values())) or [WIDEST]
     width = F.coalesce(*[F.when((F.col("_size") == n) & (F.col("_least") == part), v) for (n, part), v in widths.items()], F.lit(WIDEST))

@@ -153,6 +153,16 @@ def test_no_leak_with_enough_equal_words_is_missed(spark):
     assert {r.doc_id: r.item_id for r in found} == want
 
 
+def test_short_and_unspaced_items_are_found_whole(spark):
+    items = [(1, "Who wrote Faust?"), (2, "Name the longest river of South America."), (3, "水的化学式是什么"), (4, "Why?"), (5, "日本で一番高い山は何という名前の山でしょうか")]
+    rows = [
+        (1, "Q: who wrote Faust? A: Goethe"), (2, "name the longest river of south america"), (3, "name the longest river of North America"),
+        (4, "问题：水的化学式是什么？答案是H2O。"), (5, "but why"), (6, "who wrote"), (7, "水的化学"), (8, "さて、日本で一番高い山は何という名称の山でしょうか。"),
+    ]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (4, 3), (5, 4), (8, 5)}
+
+
 def test_rules_come_first_and_trust_spreads_along_links(spark):
     link = '<a class="x" href="https://{}/p">x</a>'
     rules = [url_trust.Rule("allow", "good.example", "/"), url_trust.Rule("block", "bad.example", "/"), url_trust.Rule("allow", "ok.bad.example", "/en/")]
