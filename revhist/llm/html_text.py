@@ -21,7 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Tags that never hold article text.
-SKIPPED = frozenset("script style noscript template svg math head title iframe object select option textarea button canvas audio video".split())
+SKIPPED = frozenset("script style noscript template svg math head title iframe object select datalist textarea button canvas audio video".split())
+
+#: Those of them that hold no tags: without an end tag, all that follows is theirs.
+RAW = frozenset("script style title iframe textarea".split())
 
 #: Tags that end a text block where they start and where they end.
 BLOCK = frozenset(
@@ -175,7 +178,7 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
         if tag in SKIPPED:
             if not m["end"] and not m["attrs"].endswith("/"):
                 closer = _CLOSERS[tag].search(page, at)
-                at = closer.end() if closer else (at if tag == "head" else len(page))
+                at = closer.end() if closer else (len(page) if tag in RAW else at)
             continue
         if tag == "br":
             text.append(" ")
