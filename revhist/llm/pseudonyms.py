@@ -38,7 +38,7 @@ PATTERNS = {
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-_WORTHWHILE = re.compile(r"[0-9@=:]|AKIA|ASIA")
+_WORTHWHILE = re.compile(r"[0-9@=:]|AKIA|ASIA|(?:sk|ghp|xox[bp])[-_]")
 
 _CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _CLASS_OF = {c: letters for letters in _CLASSES for c in letters}
