@@ -120,16 +120,18 @@ def similar_texts(queries: DataFrame, docs: DataFrame, key: str = "doc_id", leas
 
     Both tables hold ``key`` and ``fingerprint``. A band takes ``digits`` digits from the
     last full doubling of the shorter of two walks, so each fingerprint enters with its last
-    three doublings. Empty fingerprints are like nothing. Recall is high, not complete.
+    three doublings. Shorter ones enter with the bands that they fill and with their whole value,
+    so equal ones always meet. Empty fingerprints are like nothing. Recall is high, not complete.
     """
     places = [[int(x) for x in np.argsort(mix(np.arange(SAMPLES, dtype=np.uint64) + np.uint64(1000 * band)))[:digits]] for band in range(bands)]
 
     def banded(table: DataFrame, name: str) -> DataFrame:
         last = F.floor(F.length("fingerprint") / SAMPLES)
         level = F.explode(F.sequence(F.greatest(last - 3, F.lit(0)), F.greatest(last - 1, F.lit(0))))
-        cut = table.where(F.length("fingerprint") >= SAMPLES).select(F.col(key).alias(name), "fingerprint", level.alias("level"))
-        keys = [F.xxhash64("level", F.lit(band), *[F.substring("fingerprint", F.col("level") * SAMPLES + place + 1, F.lit(1)) for place in chosen]) for band, chosen in enumerate(places)]
-        return cut.select(name, F.explode(F.array(*keys)).alias("band"))
+        cut = table.where(F.length("fingerprint") > 0).select(F.col(key).alias(name), "fingerprint", level.alias("level"))
+        keys = [F.when(F.length("fingerprint") > F.col("level") * SAMPLES + max(chosen), F.xxhash64("level", F.lit(band), *[F.substring("fingerprint", F.col("level") * SAMPLES + place + 1, F.lit(1)) for place in chosen])) for band, chosen in enumerate(places)]
+        whole = F.when(F.length("fingerprint") < SAMPLES, F.xxhash64("fingerprint"))
+        return cut.select(name, F.explode(F.array(*keys, whole)).alias("band")).where("band is not null")
 
     met = banded(queries, "query_id").join(banded(docs, "found_id"), "band").where("query_id <> found_id").select("query_id", "found_id").distinct()
     left = queries.select(F.col(key).alias("query_id"), F.col("fingerprint").alias("a"))
