@@ -87,11 +87,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
         # Equal words as bits, so that every stretch around the hit is counted in one step.
         equal = [(start + j >= 0) & (F.get("_text", F.greatest(start + j, F.lit(0))) == F.get("_part", F.lit(j))) for j in range(reach)]
         cells = [reduce(Column.__add__, [F.when(e, F.lit(1 << j).cast("bigint")).otherwise(0) for j, e in enumerate(equal[c : c + 60])]) for c in range(0, reach, 60)]
-        found = found.select("_doc", "_item", "_size", "_least", start.alias("_start"), *[cell.alias(f"_equal{c}") for c, cell in enumerate(cells)])
+        found = found.select("_doc", "_item", "_size", "_least", start.alias("_start"), F.explode(F.array(F.struct(*[cell.alias(f"_{c}") for c, cell in enumerate(cells)]))).alias("_equal"))
+        # Exploded, so that the optimizer does not copy the comparison into every use of its result.
         shares = []
         for first in range(window - used[0] + 1):
             bits = ((1 << window) - 1) << first
-            counts = [F.bit_count(F.col(f"_equal{c}").bitwiseAND(F.lit(bits >> 60 * c & (1 << 60) - 1).cast("bigint"))) for c in range(len(cells))]
+            counts = [F.bit_count(F.col(f"_equal._{c}").bitwiseAND(F.lit(bits >> 60 * c & (1 << 60) - 1).cast("bigint"))) for c in range(len(cells))]
             shares.append(reduce(Column.__add__, counts) / F.col("_size"))
         found = found.select("_doc", "_item", "_least", "_start", F.array(*shares).alias("_shares"))
         found = found.select("_doc", "_item", "_least", F.array_max("_shares").alias("overlap"), "_start", "_shares").where("overlap >= _least")
