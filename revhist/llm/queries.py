@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revhist.functions.lineage import shared_folder
-from revhist.llm import bpe, decontaminate, edit_fingerprints, html_text, jaccard_join, line_dedup, pseudonyms, quality, token_counts, url_trust
+from revhist.llm import bpe, decontaminate, edit_fingerprints, html_text, jaccard_join, language, line_dedup, pseudonyms, quality, token_counts, url_trust
 
 URL_RULES = (
     url_trust.Rule("allow", "com", "/"),
@@ -92,3 +92,10 @@ def edit_fingerprints_of_documents(spark: SparkSession, folder: str) -> DataFram
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by a network trained on the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    found = language.predict(docs.select("doc_id", "text"), language.train(docs.select("doc_id", "text", "lang")))
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
