@@ -29,6 +29,7 @@ UNKNOWN = "und"
 _WIDTHS = (2, 3, 4)
 _FILTERS = 12  # of each width
 _DEPTH = 8  # numbers for each byte
+_PARTS = 64  # of each language, thinned out side by side
 _BATCH = 64  # windows scored at once
 
 
@@ -139,8 +140,11 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
     known = docs.select(docs[key].alias("_key"), docs[text].alias("_text"), docs[language].cast("string").alias("_language"))
     known = known.where(F.col("_key").isNotNull() & F.col("_language").isNotNull() & ~held_out(F.col("_key")) & has_letter(F.col("_text")))
     keys = known.select("_language", "_key", F.xxhash64("_key").alias("_order"))
-    first = Window.partitionBy("_language").orderBy("_order", "_key")
-    chosen = keys.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= TEXTS_PER_LANGUAGE)
+    chosen = keys
+    # A language may hold most rows, so it is first thinned out in parts.
+    for part in (["_language", F.pmod("_order", F.lit(_PARTS))], ["_language"]):
+        first = Window.partitionBy(*part).orderBy("_order", "_key")
+        chosen = chosen.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= TEXTS_PER_LANGUAGE)
     # Bounded by the number of languages, so its ids can go to every task.
     ids = F.broadcast(chosen.select("_key", "_language").distinct())
 
