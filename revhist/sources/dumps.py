@@ -144,44 +144,48 @@ def revision_contributor(revision: Column) -> Column:
     return F.when(name != "", name).otherwise(element_text(revision, "ip"))
 
 
-def revision_struct(revision: Column) -> Column:
-    """Parse one revision element into ``struct<rid, contributor, ts>``."""
+def revision_struct(revision: Column, extra: Sequence[str] = ()) -> Column:
+    """Parse one revision element into ``struct<rid, contributor, ts>`` and the texts of ``extra`` elements."""
     return F.struct(
         parse_id(element_text(revision, "id"), "revision id").alias("rid"),
         revision_contributor(revision).alias("contributor"),
         parse_instant(element_text(revision, "timestamp"), "revision timestamp").alias("ts"),
+        *[element_text(revision, name).alias(name) for name in extra],
     )
 
 
-def article_columns(value: Column) -> list[Column]:
+def article_columns(value: Column, extra: Sequence[str] = ()) -> list[Column]:
     """``aid``, ``title`` and nested ``revisions`` parsed from a page record."""
     return [
         parse_id(element_text(value, "id"), "page id").alias("aid"),
         element_text(value, "title").alias("title"),
-        F.transform(elements(value, "revision"), revision_struct).alias("revisions"),
+        F.transform(elements(value, "revision"), lambda r: revision_struct(r, extra)).alias("revisions"),
     ]
 
 
-def parse_pages(records: DataFrame, keep: Sequence[str] = ("file",)) -> DataFrame:
+def parse_pages(records: DataFrame, keep: Sequence[str] = ("file",), extra: Sequence[str] = ()) -> DataFrame:
     """Parse every page record into an article row, keeping records without revisions.
 
     The trailer and pages with no complete revision give an empty ``revisions``
-    array. Columns named in ``keep`` are carried along.
+    array. Columns named in ``keep`` are carried along. ``extra`` names further revision
+    elements (``sha1``, ``text``, ...) whose text each revision gets as a field.
     """
     kept = [c for c in keep if c in records.columns]
-    return records.select(*kept, *article_columns(F.col("value")))
+    return records.select(*kept, *article_columns(F.col("value"), extra))
 
 
 def load_articles(
-    spark: SparkSession, path: str | Sequence[str], *, keep_file: bool = False
+    spark: SparkSession, path: str | Sequence[str], *, keep_file: bool = False, extra: Sequence[str] = ()
 ) -> DataFrame:
     """Articles of a dump: parsed page records holding at least one revision.
 
+    ``extra`` names further revision elements, as in :func:`parse_pages`.
+
     The revision test runs on the raw record before parsing, so the parse
     expression is evaluated once per kept record.
     """
     records = page_records(spark, path).where(has_element(F.col("value"), "revision"))
-    return parse_pages(records, keep=("file",) if keep_file else ())
+    return parse_pages(records, keep=("file",) if keep_file else (), extra=extra)
 
 
 def load_revisions(
