@@ -8,6 +8,9 @@ projections or a single global aggregate, so they need no shuffle of article dat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -195,3 +198,28 @@ def article_reports(articles: DataFrame) -> DataFrame:
         F.array_join(F.transform("revisions", line), ""),
     )
     return articles.select(report.alias("report"))
+
+
+def articles_as_of(articles: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each article as it stood when each of ``dates`` began, in UTC, if it existed then.
+
+    ``articles`` carry each revision's ``text``. Returns ``as_of, aid, title, revisions,
+    contributors`` (distinct names) and ``text_length``, that of the latest revision by
+    ``ts``, then ``rid``, then place. Every date is answered from the article's own
+    revisions, so nothing is shuffled and no row is made for a date without a change.
+    """
+    known = articles.select("aid", "title", F.transform("revisions", lambda r, pos: F.struct(
+        r["ts"].alias("ts"), r["rid"].alias("rid"), pos.alias("pos"), r["contributor"].alias("contributor"), F.length(r["text"]).alias("text_length"),
+    )).alias("known"))
+
+    def state(day: date) -> Column:
+        start = F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
+        before = F.filter("known", lambda r: r["ts"] < start)
+        return F.struct(
+            F.lit(day).alias("as_of"), F.size(before).cast("bigint").alias("revisions"),
+            F.size(F.array_distinct(before["contributor"])).cast("bigint").alias("contributors"),
+            F.array_max(before)["text_length"].cast("bigint").alias("text_length"),
+        )
+
+    states = known.select("aid", "title", F.explode(F.array(*[state(day) for day in dates])).alias("s")).where("s.revisions > 0")
+    return states.select("s.as_of", "aid", "title", "s.revisions", "s.contributors", "s.text_length")
