@@ -68,7 +68,8 @@ def contributor_counts_by_year(revisions: DataFrame, zone: str = "UTC") -> DataF
     """Per year, a map from contributor to revision count.
 
     Counting happens on the flat rows first; only the final (contributor, count)
-    pairs of a year are gathered into its map.
+    pairs of a year are gathered into its map. A map holds at most 2 GB: for large wikis
+    use :func:`contributor_year_counts`, which gives the same as flat rows.
     """
     counts = contributor_year_counts(revisions, zone)
     return counts.groupBy("year").agg(

@@ -34,6 +34,8 @@ def cogroup_by_contributor(left: DataFrame, right: DataFrame) -> DataFrame:
 
     One aggregation over both sides tagged with their side: a side without
     revisions is an empty array, never null, and no join is needed.
+    A contributor's whole history is one value of at most 2 GB: for bots of large wikis use
+    :func:`revhist.plans.loading.contributor_history_store`.
     """
     cols = ["rid", "contributor", "ts"]
     tagged = left.select(*cols, F.lit(0).alias("_side")).unionByName(right.select(*cols, F.lit(1).alias("_side")))
@@ -48,6 +50,8 @@ def filter_cogrouped(left: DataFrame, right: DataFrame, predicate: Column) -> Da
     ``predicate`` is a boolean aggregate over one side's revisions of a contributor, such as
     ``F.count("*") >= 10`` or :func:`any_in_year`. It is decided on partial aggregates, so
     revisions of contributors who fail are never gathered.
+    A contributor's whole history is one value of at most 2 GB: for bots of large wikis use
+    :func:`revhist.plans.loading.contributor_history_store`.
     """
     def passing(side: DataFrame) -> DataFrame:
         return side.groupBy("contributor").agg(predicate.alias("_holds")).where("_holds").select("contributor")

@@ -8,24 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revhist.functions.lineage import stage
 from revhist.functions.times import iso_instant, iso_instant_micros
 from revhist.operators.activity import revisions_grouped_by_year
 
 
-def write_text(lines: DataFrame, path: str, column: str | None = None) -> None:
-    """Write a one-string-column DataFrame as text files into a new folder ``path``."""
-    col = column or lines.columns[0]
-    lines.select(F.col(col).alias("value")).write.mode("errorifexists").text(path)
-
+def write_text(lines: DataFrame, path: str, column: str | None = None) -> DataFrame:
+    """Write a string column as text files into a new folder ``path``; returns the rows written.
 
-def read_report_blocks(spark, path: str) -> DataFrame:
-    """Read back blocks written by :func:`write_text` whose values end in a newline.
-
-    Each block is followed by the writer's newline, so blocks are separated by an
-    empty line; the block's own final newline is restored.
+    Values stand in the files as they are, so one that holds a line break takes several
+    lines there. The rows returned are stored aside and keep their bounds.
     """
-    blocks = spark.read.option("lineSep", "\n\n").text(path)
-    return blocks.select(F.concat("value", F.lit("\n")).alias("report"))
+    col = column or lines.columns[0]
+    rows = stage(lines.select(F.col(col).cast("string").alias(col)), "text-export")
+    rows.select(F.col(col).alias("value")).write.mode("errorifexists").text(path)
+    return rows
 
 
 def keyed_revision_lines(revisions: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ texts) must stay below about 2 GB; dumps without revision text stay far below it
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ def _paths(path: str | Sequence[str]) -> list[str]:
     return [path] if isinstance(path, str) else list(path)
 
 
+def plain_path(uri: str) -> str:
+    """A path to load, from the address by which Spark names a file: decoded, and matching that file alone."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 def _raw_pieces(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     reader = (
         spark.read.format("text")
@@ -121,7 +128,7 @@ def first_article(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     many splits of it as it takes to find one.
     """
     parsed = None
-    for file in sorted(_raw_pieces(spark, path).inputFiles()):
+    for file in sorted(map(plain_path, _raw_pieces(spark, path).inputFiles())):
         parsed = load_articles(spark, file)
         if rows := parsed.take(1):
             return spark.createDataFrame(rows, parsed.schema)

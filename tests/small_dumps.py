@@ -62,3 +62,12 @@ def write_file(folder: str, name: str, text: str) -> str:
 def table_dir() -> str:
     """Folder holding one scale of the stored tables, from ``TEST_DATA_DIR``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+def page(title: str, aid: int | None, revisions: list[dict]) -> str:
+    """A page element; each revision has ``rid``, ``ts``, ``by``, and maybe ``text`` and ``sha1``."""
+    parts = [f"<title>{title}</title>" + (f"<id>{aid}</id>" if aid is not None else "")]
+    for r in revisions:
+        extra = "".join(f"<{name}>{r[name]}</{name}>" for name in ("text", "sha1") if r.get(name))
+        parts.append(f"<revision><id>{r['rid']}</id><timestamp>{r['ts']}</timestamp><contributor><username>{r['by']}</username></contributor>{extra}</revision>")
+    return "<page>" + "".join(parts) + "</page>"

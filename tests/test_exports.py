@@ -12,6 +12,7 @@ from revhist.functions import times
 from revhist.operators import articles
 from revhist.sinks import text
 from revhist.sources import dumps
+from small_dumps import write_file
 
 
 def test_article_report_block(spark, golden):
@@ -29,26 +30,37 @@ def test_report_fractions_use_the_shortest_exact_form(spark):
     assert row.report == "1,t\n\t1,a,2013-01-01T00:00:00.500Z\n\t2,b,2013-01-01T00:00:00.000123Z\n"
 
 
-def test_written_reports_read_back(spark, golden, scratch):
-    reports = articles.article_reports(dumps.load_articles(spark, golden[0]))
-    path = os.path.join(scratch, "reports")
-    text.write_text(reports, path)
-    back = sorted(r.report for r in text.read_report_blocks(spark, path).collect())
-    assert back == sorted(r.report for r in reports.collect())
+def test_exports_keep_values_with_line_breaks(spark, scratch):
+    # A made-up page whose title holds a blank line, revised by names with line breaks.
+    page = (
+        "<page><title>One\n\n2,Two</title><id>1</id><revision><id>5</id><timestamp>2013-01-01T00:00:00Z</timestamp>"
+        "<contributor><username>an\nn</username></contributor></revision></page>"
+    )
+    dump = write_file(scratch, "breaks/d.xml", page)
+    reports = text.write_text(articles.article_reports(dumps.load_articles(spark, dump)), f"{scratch}/reports")
+    assert [r.report for r in reports.collect()] == ["1,One\n\n2,Two\n\t5,an\nn,2013-01-01T00:00:00Z\n"]
+    lines = text.write_text(text.keyed_revision_lines(dumps.load_revisions(spark, dump)), f"{scratch}/keyed")
+    assert [r.line for r in lines.collect()] == ["an\nn\t5,an\nn,2013-01-01T00:00:00Z"]
     with pytest.raises(PySparkException):
-        text.write_text(reports, path)
+        text.write_text(lines, f"{scratch}/keyed")
 
 
 def test_keyed_lines(spark, golden, scratch):
-    lines = text.keyed_revision_lines(dumps.load_revisions(spark, golden[0]))
     path = os.path.join(scratch, "keyed")
-    text.write_text(lines, path)
+    text.write_text(text.keyed_revision_lines(dumps.load_revisions(spark, golden[0])), path)
     back = sorted(r.value for r in spark.read.text(path).collect())
     assert "\t202,,2011-03-01T00:00:00Z" in back
     assert "ann\t101,ann,2012-06-01T00:00:00Z" in back
     assert len(back) == 7
 
 
+def test_first_article_of_a_file_with_any_name(spark, scratch):
+    folder = os.path.join(scratch, "my dump")
+    write_file(folder, "b [1] 100%25.xml", "<page><title>B</title><revision><id>1</id><timestamp>2013-01-01T00:00:00Z</timestamp></revision></page>")
+    write_file(folder, "a {x}*.xml", "<mediawiki></mediawiki>")
+    assert dumps.first_article(spark, folder).first()["title"] == "B"
+
+
 def test_year_group_lines(spark, golden):
     lines = {r.line.split("\t")[0]: r.line for r in text.year_group_lines(dumps.load_revisions(spark, golden[0])).collect()}
     assert lines["2011"] == '2011\t[{"rid":202,"contributor":"","ts":"2011-03-01T00:00:00.000000Z"}]'
