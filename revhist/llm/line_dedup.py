@@ -1,13 +1,18 @@
 """Delete passages that repeat word for word across documents, wherever in a line they stand.
 
 A passage is a run of at least ``min_words`` words, however it is broken into lines. It
-repeats if each window of ``min_words`` words in it also stands at an earlier place, so
-windows are what is compared, one from each word on. Most occur once and are never moved:
-the shorter run of words with the smallest hash in a window is its fingerprint, equal
-windows have equal fingerprints, and neighbours mostly share theirs. Fingerprints are
-counted first. Those that occur again are marked in a bit table, and only windows with a
-marked fingerprint are compared; a bit that was set for another one costs time, never a
-passage.
+repeats if each window of ``min_words`` words in it also stands at an earlier place.
+
+Texts are winnowed: the shorter run of words with the smallest hash in a window is its
+fingerprint. Equal windows have equal fingerprints, and neighbours mostly share theirs, so
+a text has one fingerprint for some ten words. Those that occur again are marked in a bit
+table; a bit that was set for another one costs time, never a passage.
+
+Places that share a fingerprint are then joined. Most of them agree in all the words around
+it, as far as windows with that fingerprint reach, and one row for each place settles those
+windows at once. Only where the words around a fingerprint differ from place to place, as
+at both ends of a passage, is the match extended word by word: the windows there are
+compared one by one, for one place of each kind of surroundings.
 
 Of equal windows the first one, by document id and word, stays; the words of the later ones
 are deleted. Together these windows cover a repeated passage to its last word on both
@@ -76,33 +81,50 @@ def _select(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return select
 
 
-def _compared(min_words: int, table: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _is_marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    bit = values & (64 * len(table) - 1)
+    return (table[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+_PLACES = "content bigint, place bigint, print bigint, around bigint, start int, size int"
+
+
+def _places(min_words: int, shared: np.ndarray, differing: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every place with a shared fingerprint, or each window at the places marked in ``differing``."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            contents = batch.column(1).to_numpy()
             for members, hashes, bounds, ends in _texts(batch.column(2)):
                 prints, first, sizes = fingerprints(hashes, ends, min_words)
-                bit = prints & (64 * len(table) - 1)
-                marked = (table[bit >> 6] >> (bit & 63)) & 1 == 1
-                first, sizes = first[marked], sizes[marked]
-                at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                row = np.searchsorted(bounds, at, side="right") - 1
-                whole = words.long_shingles(hashes, min_words)[at] if len(at) else np.zeros(0, np.uint64)
-                of = pa.array(row + members.start)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(whole.view(np.int64)), pa.array((at - bounds[row]).astype(np.int32))],
-                    names=["id", "content", "window", "start"],
-                )
-
-    return compared
-
-
-def _marked(prints: DataFrame) -> np.ndarray:
-    """A table of bits, set at the last digits of each of ``prints``."""
-    size = 1 << 10
-    while size < min(MOST_BITS, 16 * prints.count()):
+                marked = _is_marked(shared, prints)
+                prints, first, sizes = prints[marked], first[marked], sizes[marked]
+                row = np.searchsorted(bounds, first, side="right") - 1
+                content, start = contents[row + members.start], first - bounds[row]
+                place = words.mix(content.view(np.uint64) + words.mix(start.astype(np.uint64))).view(np.int64)
+                if differing is None:
+                    around = words.spans(hashes, first, first + sizes + min_words - 1).view(np.int64)
+                    columns = [content, place, prints, around, start.astype(np.int32), sizes.astype(np.int32)]
+                    names = ["content", "place", "print", "around", "start", "size"]
+                else:
+                    marked = _is_marked(differing, place)
+                    first, sizes, row = first[marked], sizes[marked], np.repeat(row[marked], sizes[marked])
+                    at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                    window = words.spans(hashes, at, at + min_words).view(np.int64)
+                    columns, names = [contents[row + members.start], window, (at - bounds[row]).astype(np.int32)], ["content", "window", "start"]
+                ids = batch.column(0).take(pa.array(row + members.start))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["id", *names])
+
+    return places
+
+
+def _marked(values: DataFrame) -> np.ndarray:
+    """A table of bits, set at the last digits of each value of the only column."""
+    size, value = 1 << 10, values.columns[0]
+    while size < min(MOST_BITS, 16 * values.count()):
         size *= 2
-    bit = F.col("print").bitwiseAND(F.lit(size - 1))
-    cells = prints.select(F.shiftright(bit, 6).alias("cell"), F.expr("shiftleft(1L, cast(print & 63 as int))").alias("bit"))
+    bit = F.col(value).bitwiseAND(F.lit(size - 1))
+    cells = values.select(F.shiftright(bit, 6).alias("cell"), F.expr(f"shiftleft(1L, cast({value} & 63 as int))").alias("bit"))
     found = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(size // 64, dtype=np.int64)
     table[found["cell"].to_numpy()] = found["bits"].to_numpy()
@@ -110,22 +132,37 @@ def _marked(prints: DataFrame) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
-    """``id, content, start``: the windows of ``min_words`` words that repeat an earlier one.
+    """``id, content, start, size``: stretches of windows of ``min_words`` words that repeat earlier ones.
 
     ``content`` is a hash of the document's text, so rows with one id and several texts
-    don't mix; ``start`` is the number of the window's first word. A window doesn't repeat
-    one that it overlaps. Null and empty texts have no windows.
+    don't mix; ``start`` is the number of the first window's first word, and ``size`` the
+    number of windows, one from each word on. A window doesn't repeat one that it overlaps.
+    Null and empty texts have no windows.
     """
     source = docs.where(docs[text] != "").select(docs[key].alias("id"), F.xxhash64(docs[text]).alias("content"), docs[text].alias("text"))
     found = source.select("text").mapInArrow(_select(min_words), "print bigint, n bigint")
-    shared = stage(found.groupBy("print").agg(F.sum("n").alias("n")).where("n > 1").select("print"), "shared-prints")
-    schema = StructType([source.schema["id"], *StructType.fromDDL("content bigint, window bigint, start int")])
-    # Stored, so that Spark can split the rows of a very frequent window in the join.
-    near = stage(source.mapInArrow(_compared(min_words, _marked(shared)), schema), "near-windows")
-    first = near.groupBy("window").agg(F.min(F.struct("id", "content", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = stage(first.where("n > 1").select("window", "first.*").toDF("window", "first_id", "first_content", "first_start"), "first-windows")
-    same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("first_content"))
-    return near.join(first, "window").where(~same | (F.col("start") >= F.col("first_start") + min_words)).select("id", "content", "start")
+    shared = _marked(stage(found.groupBy("print").agg(F.sum("n").alias("n")).where("n > 1").select("print"), "shared-prints"))
+    id_field = source.schema["id"]
+    # Stored, so that Spark can split the rows of a very frequent passage in the join.
+    places = stage(source.mapInArrow(_places(min_words, shared), StructType([id_field, *StructType.fromDDL(_PLACES)])), "passage-places")
+    first = F.min(F.struct("id", "content", "start", "place")).alias("first")
+    kinds = stage(places.groupBy("around").agg(first, F.min("print").alias("print"), F.max("size").alias("size"), F.count("*").alias("n")), "passage-kinds")
+
+    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("content") == F.col("first.content"))
+    repeated = places.join(kinds.where("n > 1").select("around", "first"), "around").where(~same | (F.col("start") > F.col("first.start")))
+    repeated = stage(repeated.select("id", "content", "start", "size", "print", "place", (same & (F.col("start") < F.col("first.start") + min_words)).alias("overlaps")), "passage-repeats")
+
+    # A long stretch holds its fingerprint more than once and may repeat itself.
+    overlapping = repeated.where("overlaps").select("print", "place")
+    differing = kinds.groupBy("print").agg(F.count("*").alias("n"), F.max("size").alias("size")).where((F.col("n") > 1) | (F.col("size") > min_words // 2 + 1))
+    differing = differing.select("print").unionByName(overlapping.select("print")).distinct()
+    compared = kinds.select("print", "first.place").join(differing, "print", "left_semi").select("place").unionByName(overlapping.select("place"))
+    schema = StructType([id_field, *StructType.fromDDL("content bigint, window bigint, start int")])
+    near = stage(source.mapInArrow(_places(min_words, shared, _marked(stage(compared, "differing-places"))), schema), "near-windows")
+    first = near.groupBy("window").agg(F.min(F.struct("id", "content", "start")).alias("first"), F.count("*").alias("n"))
+    first = stage(first.where("n > 1").select("window", "first"), "first-windows")
+    windows = near.join(first, "window").where(~same | (F.col("start") >= F.col("first.start") + min_words))
+    return repeated.where("not overlaps").select("id", "content", "start", "size").unionByName(windows.select("id", "content", "start", F.lit(1).alias("size")))
 
 
 def without_words(text: str, starts: np.ndarray, min_words: int) -> tuple[str, int]:
@@ -169,17 +206,21 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     earlier by ``key`` (null first). Rows that repeat both id and text are treated alike. A
     column that is already called ``count`` is replaced.
     """
-    gone = repeated_windows(docs, key, text, min_words).groupBy("id", "content").agg(F.collect_list("start").alias("_starts"))
+    gone = repeated_windows(docs, key, text, min_words).groupBy("id", "content").agg(F.collect_list(F.struct("start", "size")).alias("_starts"))
     kept = [c for c in docs.columns if c not in (text, count)]
-    rows = docs.withColumn("_content", F.xxhash64(docs[text])).alias("d")
-    joined = rows.join(gone.hint("shuffle_hash").alias("g"), F.col(f"d.{key}").eqNullSafe(F.col("g.id")) & (F.col("d._content") == F.col("g.content")), "left")
+    # The row is one column of its own, so its names can't clash with those used here.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(docs[text]).alias("hash"))
+    joined = rows.join(gone.hint("shuffle_hash"), F.col("row")[key].eqNullSafe(F.col("id")) & (F.col("hash") == F.col("content")), "left")
+
+    def windows(stretches: list[dict]) -> np.ndarray:
+        return np.concatenate([np.arange(x["start"], x["start"] + x["size"]) for x in stretches])
 
     @F.pandas_udf("text string, count bigint")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        left = [(None, 0) if x is None else without_words(x, at, min_words) for x, at in zip(texts, starts)]
+    def cut(texts: pd.Series, stretches: pd.Series) -> pd.DataFrame:
+        left = [(None, 0) if x is None else without_words(x, windows(at), min_words) for x, at in zip(texts, stretches)]
         return pd.DataFrame(left, columns=["text", "count"])
 
     # Only texts that lose words are sent through the function.
-    changed = F.col("_starts").isNotNull()
-    joined = joined.select(*[F.col(f"d.{c}") for c in kept], F.col(f"d.{text}").alias("_text"), changed.alias("_changed"), cut(F.when(changed, F.col(f"d.{text}")), "_starts").alias("_cut"))
-    return joined.select(*kept, F.when(F.col("_changed"), F.col("_cut.text")).otherwise(F.col("_text")).alias(text), F.col("_cut.count").alias(count))
+    changed, old = F.col("_starts").isNotNull(), F.col("row")[text]
+    joined = joined.select("row", changed.alias("changed"), cut(F.when(changed, old), "_starts").alias("cut"))
+    return joined.select(*[F.col("row")[c].alias(c) for c in kept], F.when(F.col("changed"), F.col("cut.text")).otherwise(old).alias(text), F.col("cut.count").alias(count))

@@ -156,3 +156,11 @@ def long_shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     total = np.zeros(len(hashes) + 1, dtype=np.uint64)
     np.cumsum(hashes * up[: len(hashes)], out=total[1:])
     return mix((total[width:] - total[:n]) * down[:n])
+
+
+def spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words of each span; spans of equal words have equal ones."""
+    up, down = _powers(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))

@@ -80,6 +80,9 @@ def test_repeated_passages_are_deleted_once(spark):
     assert {k: r.text for k, r in found.items()} == want
     assert found[3].n_deleted == 4 and found[5].n_deleted == 2 and found[1].n_deleted == 0
     assert line_dedup.delete_repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
+    clashing = spark.createDataFrame([(k, t, k, "x", k) for k, t in rows], "doc_id bigint, text string, content bigint, row string, id bigint")
+    found = line_dedup.delete_repeated_lines(clashing).collect()
+    assert {r.doc_id: r.text for r in found} == want and all(r.content == r.id == r.doc_id and r.row == "x" for r in found)
 
 
 def test_passages_inside_lines_match_brute_force(spark):
