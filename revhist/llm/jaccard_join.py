@@ -18,7 +18,7 @@ counts may miss shingles that are rare everywhere; the result is the same for an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ SENT_IDS = 2_000_000
 _ORDER_BITS, _FRAGMENT_BITS = 62, 60
 
 
-def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 62-bit numbers."""
     for members, data, starts in words.runs(texts, lower=True):
         at, hashes = words.words(data)
@@ -59,7 +59,7 @@ def _count_often(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, size = [], 0
         for batch in batches:
-            for found in shingle_sets(batch.column(0).to_pylist(), width):
+            for found in shingle_sets(words.strings(batch.column(0)), width):
                 sets.append(found)
                 size += len(found)
                 if size >= COUNTED:
@@ -103,7 +103,7 @@ def _describe(width: int, percent: int, order: Order) -> Callable[[Iterator[pa.R
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, first, second, prefixes = [], [], [], []
-            for found in shingle_sets(batch.column(1).to_pylist(), width):
+            for found in shingle_sets(words.strings(batch.column(1)), width):
                 sizes.append(len(found))
                 first.append(int(found.sum().view(np.int64)))
                 second.append(int(words.mix(found).sum().view(np.int64)))
@@ -122,7 +122,7 @@ def _cut(width: int, order: Order) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, sets, sizes, fragments, values = [], [], [], [], []
-            for row, found in enumerate(shingle_sets(batch.column(1).to_pylist(), width)):
+            for row, found in enumerate(shingle_sets(words.strings(batch.column(1)), width)):
                 sorted_ = order.sort(found)
                 number = (sorted_ >> np.uint64(_FRAGMENT_BITS)).astype(np.int64)
                 for fragment in np.unique(number).tolist():

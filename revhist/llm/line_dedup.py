@@ -27,8 +27,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,7 +64,7 @@ def fingerprints(hashes: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[
 
 def _texts(column: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray, np.ndarray]]:
     """Rows, word hashes, and for each row and word where its text starts and ends."""
-    for members, data, starts in words.runs(column.to_pylist()):
+    for members, data, starts in words.runs(words.strings(column)):
         at, hashes = words.words(data)
         bounds = np.searchsorted(at, starts)
         yield members, hashes, bounds, np.repeat(bounds[1:], np.diff(bounds))
@@ -212,15 +212,18 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(docs[text]).alias("hash"))
     joined = rows.join(gone.hint("shuffle_hash"), F.col("row")[key].eqNullSafe(F.col("id")) & (F.col("hash") == F.col("content")), "left")
 
-    def windows(stretches: list[dict]) -> np.ndarray:
-        return np.concatenate([np.arange(x["start"], x["start"] + x["size"]) for x in stretches])
-
-    @F.pandas_udf("text string, count bigint")
-    def cut(texts: pd.Series, stretches: pd.Series) -> pd.DataFrame:
-        left = [(None, 0) if x is None else without_words(x, windows(at), min_words) for x, at in zip(texts, stretches)]
-        return pd.DataFrame(left, columns=["text", "count"])
-
-    # Only texts that lose words are sent through the function.
-    changed, old = F.col("_starts").isNotNull(), F.col("row")[text]
-    joined = joined.select("row", changed.alias("changed"), cut(F.when(changed, old), "_starts").alias("cut"))
-    return joined.select(*[F.col("row")[c].alias(c) for c in kept], F.when(F.col("changed"), F.col("cut.text")).otherwise(old).alias(text), F.col("cut.count").alias(count))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *others, texts, stretches = batch.columns
+            changed = pc.is_valid(stretches)
+            counts, new = np.zeros(len(batch), dtype=np.int64), []
+            for row, text, found in zip(np.flatnonzero(changed), words.strings(texts.filter(changed)), stretches.filter(changed).to_pylist()):
+                windows = np.concatenate([np.arange(x["start"], x["start"] + x["size"]) for x in found])
+                left, counts[row] = without_words(text, windows, min_words)
+                new.append(left)
+            yield pa.RecordBatch.from_arrays([*others, pc.replace_with_mask(texts, changed, pa.array(new, texts.type)), pa.array(counts)], names=names)
+
+    schema = docs.select(*[docs[c] for c in kept], docs[text]).schema.add(count, "long")
+    names = schema.names
+    values = [F.col("row")[c].alias(f"value{k}") for k, c in enumerate([*kept, text])]
+    return joined.select(*values, "_starts").mapInArrow(cut, schema)

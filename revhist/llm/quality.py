@@ -45,10 +45,10 @@ _KIND[[ord(c) for c in ".,;:'\"-()"]] = _MARK
 _ACCENTED = (0x80, 0x9E)
 
 
-def text_features(texts: list[str | None]) -> np.ndarray:
+def text_features(texts: pa.Array) -> np.ndarray:
     """One row of :data:`FEATURES` per text; null and empty texts give zeros."""
     rows = np.zeros((len(texts), len(FEATURES)), dtype=np.float32)
-    for members, data, starts in words.runs(texts):
+    for members, data, starts in words.runs(words.strings(texts)):
         kind = _KIND[data]
         capital = (data[1:] >= _ACCENTED[0]) & (data[1:] <= _ACCENTED[1]) & (data[:-1] == 0xC3)
         kind[1:][capital] = _CAPITAL
@@ -198,7 +198,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = text_features(batch.column(1).to_pylist())
+            rows = text_features(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(rows), pa.list_(pa.float32()))], names=["label", "row"])
 
     found = joined.mapInArrow(describe, "label int, row array<float>").toPandas()
@@ -218,7 +218,7 @@ def score_texts(docs: DataFrame, model: AdditiveModel, text: str = "text", score
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.score(text_features(batch.column(len(others)).to_pylist()))
+            scores = model.score(text_features(batch.column(len(others))))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(scores, pa.float64())], names=[*kept, score])
 
     source = docs.select(*[docs[c] for c in others], docs[text])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 
@@ -110,6 +111,12 @@ def lines(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(starts), np.concatenate(hashes), np.concatenate(sizes)
 
 
+def strings(column: pa.Array, at_once: int = 500) -> Iterator[str | None]:
+    """The values of an Arrow column, of which only a few at a time become Python strings."""
+    for start in range(0, len(column), at_once):
+        yield from column.slice(start, at_once).to_pylist()
+
+
 def runs(texts: Iterable[str | None], lower: bool = False) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
     """Rows, bytes and each row's start in the bytes, for groups of about one block.
 
