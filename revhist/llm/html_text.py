@@ -13,6 +13,7 @@ nothing is shuffled.
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections.abc import Iterator
@@ -40,9 +41,15 @@ FURNITURE_WORDS = frozenset(
     "breadcrumbs header masthead footer sidebar aside complementary widget related recommended notice cookie cookies consent gdpr alert popup modal "
     "newsletter subscribe signup login search share sharing social comment comments respond reply replies disqus pagination pager contentinfo".split()
 )
+#: Words that tell a wrapper around the page ("has-sidebar") from the furniture itself.
+LAYOUT_WORDS = frozenset("wrap wrapper container site page layout has with no open closed enabled disabled".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_WORDS = frozenset("article main content post story entry".split())
 
+#: How firmly a place is furniture. Wrappers and forms may hold the whole page, so anything that is
+#: named as an article ends them; a header without an end tag is ended by an article's tag alone.
+NONE, LAYOUT, OPEN, FIRM = range(4)
+
 _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
@@ -127,30 +134,39 @@ def keeps(tree: tuple | int, block: tuple) -> bool:
     return tree == 1
 
 
-def _place(tag: str, attrs: str, outer: tuple[bool, bool]) -> tuple[bool, bool]:
-    """Whether text inside this tag stands in page furniture and in an article."""
+@functools.lru_cache(maxsize=8192)
+def _place(tag: str, attrs: str, outer: tuple[int, bool]) -> tuple[int, bool]:
+    """How firmly text inside this tag stands in page furniture, and whether it stands in an article."""
     furniture, article = outer
     names: set[str] = set()
-    if attrs:
-        for found in _NAMES.findall(attrs):
-            names.update(x.lower() for x in _WORD.findall("".join(found)))
-        if "hid" in attrs or "none" in attrs:
-            furniture = furniture or bool(_HIDDEN.search(attrs))
-    marks = names & FURNITURE_WORDS
+    written = False  # a class such as entry-content says more than the marks beside it
+    for found in _NAMES.findall(attrs):
+        for name in "".join(found).split():
+            words = {x.lower() for x in _WORD.findall(name)}
+            names |= words
+            written = written or len(words) > 1 and words <= ARTICLE_WORDS
+    marks = set() if written else names & FURNITURE_WORDS
     if article:  # an article's own header holds its title
         marks -= {"header", "banner"}
-    inner_header = tag == "header" and article
-    if marks or (tag in FURNITURE_TAGS and not inner_header):
-        if not (tag in ARTICLE_TAGS or tag == "body"):
-            furniture = True
+    if (tag == "main" and not marks) or (tag == "article" and furniture <= OPEN and "comment" not in names):
+        furniture = NONE
+    elif furniture == LAYOUT and names & ARTICLE_WORDS and not marks:
+        furniture = NONE
+    if tag not in ARTICLE_TAGS and tag != "body":
+        if marks:
+            furniture = max(furniture, LAYOUT if names & LAYOUT_WORDS else FIRM)
+        if tag in FURNITURE_TAGS and not (tag == "header" and article):
+            furniture = max(furniture, {"form": LAYOUT, "header": OPEN}.get(tag, FIRM))
+    if _HIDDEN.search(attrs):
+        furniture = FIRM
     return furniture, article or tag in ARTICLE_TAGS or bool(names & ARTICLE_WORDS and not marks)
 
 
 def blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
     """Text, link density, in furniture, in an article, and heading, of each flat block."""
     found: list[tuple[str, float, bool, bool, bool]] = []
-    stack: list[tuple[str, tuple[bool, bool]]] = []
-    place, text, linked, links, heading, at = (False, False), [], 0, 0, False, 0
+    stack: list[tuple[str, tuple[int, bool]]] = []
+    place, text, linked, links, heading, at = (NONE, False), [], 0, 0, False, 0
 
     def close() -> None:
         nonlocal linked
@@ -158,7 +174,7 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
                 size = len("".join("".join(text).split()))
-                found.append((joined, min(1.0, linked / max(1, size)), *place, heading))
+                found.append((joined, min(1.0, linked / max(1, size)), place[0] > NONE, place[1], heading))
             text.clear()
         linked = 0
 

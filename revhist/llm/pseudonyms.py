@@ -12,8 +12,11 @@ Texts are worked off where they lie; nothing is shuffled.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
+import functools
 import hashlib
+import ipaddress
 import math
 import re
 from collections.abc import Callable, Iterator
@@ -23,8 +26,7 @@ from pyspark.sql import DataFrame
 
 ROUNDS = 8
 
-_FIRST_DAY = dt.date(1900, 1, 1).toordinal()
-_DAYS = dt.date(2100, 1, 1).toordinal() - _FIRST_DAY
+_FIRST_DAY, _END = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal()
 
 #: What each kind of value looks like; the first kind that fits at a place counts.
 PATTERNS = {
@@ -32,6 +34,7 @@ PATTERNS = {
     "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)[^\s\"']{6,}|\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:sk|ghp|xox[bp])[-_][A-Za-z0-9_-]{16,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
+    "network": r"(?<![\w:.])[23fF][0-9a-fA-F]{3}:(?:[0-9a-fA-F]{0,4}:){1,6}[0-9a-fA-F]{0,4}(?![\w:])",
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])|(?<![\w./])\d{1,2}(?P<sep>[./])\d{1,2}(?P=sep)\d{4}(?![\w/])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "phone": r"(?<![\w(+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
@@ -109,17 +112,38 @@ class Pseudonymiser:
         moved = self.permute("address", int.from_bytes(bytes(parts), "big"), 1 << 32)
         return ".".join(map(str, moved.to_bytes(4, "big")))
 
+    def network(self, text: str) -> str | None:
+        """An address of version 6, whose notation becomes the usual short one."""
+        try:
+            value = int(ipaddress.IPv6Address(text))
+        except ValueError:
+            return None
+        if not any(c.isdigit() for c in text):
+            return None
+        first, bits = (2, 125) if value >> 125 == 1 else (15, 124)  # public, or for use within a network
+        start = first << 124
+        return str(ipaddress.IPv6Address(start + self.permute(f"network {first}", value - start, 1 << bits)))
+
     def date(self, text: str) -> str | None:
+        """Day first where both readings are dates.
+
+        Days up to the 12th move among themselves, as do the others: so a date that can only
+        be read month first stays one, and equal dates are linked in all notations.
+        """
         sep = "-" if "-" in text else text[-5]
         parts = [int(x) for x in text.split(sep)]
+        month_first = sep != "-" and parts[1] > 12
+        year, month, day = parts if sep == "-" else (parts[2], *(parts[:2] if month_first else parts[1::-1]))
         try:
-            day = dt.date(*(parts if sep == "-" else reversed(parts)))
+            found = dt.date(year, month, day)
         except ValueError:
             return None
-        if not 0 <= day.toordinal() - _FIRST_DAY < _DAYS:
+        days = _days(day > 12)
+        at = bisect.bisect_left(days, found.toordinal())
+        if at == len(days) or days[at] != found.toordinal():
             return None
-        moved = dt.date.fromordinal(_FIRST_DAY + self.permute("date", day.toordinal() - _FIRST_DAY, _DAYS))
-        return moved.isoformat() if sep == "-" else moved.strftime(f"%d{sep}%m{sep}%Y")
+        moved = dt.date.fromordinal(days[self.permute(f"date {day > 12}", at, len(days))])
+        return moved.isoformat() if sep == "-" else moved.strftime(f"%m{sep}%d{sep}%Y" if month_first else f"%d{sep}%m{sep}%Y")
 
     def card(self, text: str) -> str:
         digits = [int(c) for c in text if c.isdigit()]
@@ -131,8 +155,10 @@ class Pseudonymiser:
         return "".join(next(rest) if c.isdigit() else c for c in text)
 
     def phone(self, text: str) -> str:
-        head = re.match(r"(?:\+\d{1,3}(?=[ .(-]))?", text)[0]
-        return head + self.characters("phone", text[len(head) :])
+        """The digits after the country code move; brackets, dots and spaces stay, and don't matter."""
+        head = re.match(r"(?:\+1(?=\d{10}$)|\+\d{1,3}(?=[ .(-]))?", text)[0]
+        moved = iter(self.characters("phone", "".join(c for c in text[len(head) :] if c.isdigit())))
+        return head + "".join(next(moved) if c.isdigit() else c for c in text[len(head) :])
 
     def number(self, text: str) -> str:
         return self.characters("number", text)
@@ -152,6 +178,12 @@ class Pseudonymiser:
         return _ANY.sub(swap, text), count
 
 
+@functools.cache
+def _days(late: bool) -> list[int]:
+    """All days of two centuries after the 12th of their month, or all others."""
+    return [day for day in range(_FIRST_DAY, _END) if (dt.date.fromordinal(day).day > 12) == late]
+
+
 def _remainder(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text)) % 97
 

@@ -8,6 +8,7 @@ read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal values replaced."""
-    return pseudonyms.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), b"documents")
+    """Every document with personal values replaced.
+
+    The environment variable ``PSEUDONYM_KEY`` holds the secret key that links values across
+    runs and undoes them. Without it each call takes a new key that nobody keeps.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
