@@ -112,6 +112,29 @@ def test_feed_upsert_keeps_latest_received(spark, scratch, pieces, per_batch):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
+@pytest.mark.parametrize("preferred", [False, True])
+def test_tables_grow_by_small_deltas(spark, scratch, preferred):
+    path, rnd, want = f"{scratch}/table", random.Random(1), {}
+    size = lambda folder: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+    for batch in range(24):
+        keys = range(20_000) if batch == 0 else [rnd.randrange(20_050) for _ in range(rnd.choice([0, 1, 30]))]
+        rows = [(k, f"name {k}", rnd.randrange(10**6)) for k in keys]
+        for replay in range(1 + (batch % 5 == 3)):  # some batches are written twice, as after a failure
+            tables.upsert(spark.createDataFrame(list({r[0]: r for r in rows}.values()), "k int, name string, n int"), path, batch, ["k"], F.col("n") if preferred else None)
+        for k, name, n in {r[0]: r for r in rows}.values():
+            if not preferred or k not in want or n > want[k][2]:
+                want[k] = (k, name, n)
+        if batch == 0:
+            whole = size(path)
+        else:
+            new = size(f"{path}/_delta={2 * batch}") + size(f"{path}/_delta={2 * batch + 1}")
+            assert new < whole / 5
+        if batch % 6 == 5:
+            assert {r.k: tuple(r) for r in tables.read_latest(spark, path).collect()} == want
+    assert len([f for f in os.listdir(path) if f.startswith("_delta=")]) <= 2 * tables.MOST_DELTAS + 2
+    assert len(os.listdir(f"{path}/_commits")) == 2
+
+
 def test_files_of_any_age_are_read(spark, scratch):
     article = "<page><title>{0}</title><id>{0}</id><revision><timestamp>2013-01-01T00:00:00Z</timestamp></revision></page>"
     watch, table, ck = (os.path.join(scratch, name) for name in ("landing", "articles", "ck"))
