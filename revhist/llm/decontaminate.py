@@ -1,12 +1,15 @@
 """Find benchmark passages in training documents, also with some words replaced.
 
 Texts are compared as words without punctuation and case; scripts that put no spaces
-between words count each character as one. If few of a passage's words are replaced, some
-of those between them still stand together: of 20 words with 4 replaced, 4 in a row are
-left somewhere. So every run of that many words is a seed. Seeds of the benchmark are
-joined with those of the documents; every hit gives one way to lay an item along a
-document, and the words around the hit are compared place by place. Enough equal words
-make a leak. As the seeds are no longer than what must be left, no leak is missed.
+between words count each character as one. A seed is a hash of six words that a mask picks
+out of some more in a row; the words between them are ignored, so they may be replaced.
+However the replaced words lie, one of the masks in :data:`MASKS` fits between them
+somewhere: no leak is missed. Six words are rarely shared by chance, unlike the three or
+four that are sure to stand together.
+
+Seeds of the benchmark are joined with those of the documents; every hit gives one way to
+lay an item along a document, and the words around the hit are compared place by place.
+Enough equal words make a leak.
 
 All of it is DataFrame operations. Documents are never shuffled: their hashes pass by the
 benchmark's, which are sent to every task in slices of at most :data:`SLICE_HASHES`, one
@@ -22,8 +25,14 @@ from pyspark.sql import functions as F
 
 from revhist.functions.lineage import stage
 
-#: Most words in a seed.
-WIDEST = 4
+#: Words that are compared at a time, and the share of them that must be equal.
+WINDOW, SHARE = 20, 0.8
+
+#: Places of the words in a seed. In 12 to 20 words of which 80% are left, one mask always finds all of its own.
+MASKS = ((0, 1, 3, 4, 5, 6), (0, 1, 3, 5, 7, 8), (0, 2, 3, 8, 9, 10))
+
+#: Most words in the seed of an item that must be there whole.
+LONGEST_START = 4
 
 #: Items with fewer words count only if all of them are there: with one replaced they often say something else.
 EXACT_BELOW = 12
@@ -40,46 +49,46 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
 
 
-def seed_width(size: int, share: float) -> int:
-    """How many words in a row are left for certain if ``share`` of ``size`` words are, at most :data:`WIDEST`."""
-    equal = next(n for n in range(size + 1) if n / size >= share)
-    return max(1, min(WIDEST, -(-equal // (size - equal + 1))))
-
-
-def _seed(hashes: str, width: int) -> Column:
-    return F.xxhash64(F.lit(width), *[F.get(hashes, F.col("at") + j) for j in range(width)])
+def _seed(words: str, mask: tuple[int, ...]) -> Column:
+    return F.xxhash64(F.lit(str(mask)), *[F.get(words, F.col("at") + place) for place in mask])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text", window: int = 20, share: float = 0.8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """``doc_id, item_id, overlap, at``: one row for each document and benchmark item it holds.
 
-    Of some ``window`` words in a row of the item (all words of a shorter item), at least
-    ``share`` must stand in the document at the same distances; of items under 12 words, all.
+    Of some 20 words in a row of the item (all words of a shorter item), at least 80%
+    must stand in the document at the same distances; of items under 12 words, all.
     ``overlap`` is the largest share found, ``at`` the number of the word in the document
     where the first such stretch starts. Both tables' ids keep their names and types. An
     item of a word or two is found wherever these words are; null and empty texts hold nothing.
     """
     items = benchmark.select(F.col(item).alias("_item"), word_hashes(F.col(text)).alias("_words")).where(F.size("_words") > 0)
-    items = items.withColumn("_size", F.least(F.lit(window), F.size("_words")))
+    items = items.withColumn("_size", F.least(F.lit(WINDOW), F.size("_words")))
     exact = F.size("_words") < EXACT_BELOW
-    items = items.withColumn("_least", F.when(exact, 1.0).otherwise(share))
-    widths = {(r["_size"], r["_least"]): seed_width(r["_size"], r["_least"]) for r in items.select("_size", "_least").distinct().collect()}
-    used = sorted(set(widths.values())) or [WIDEST]
-    width = F.coalesce(*[F.when((F.col("_size") == n) & (F.col("_least") == part), v) for (n, part), v in widths.items()], F.lit(WIDEST))
-    # One seed is enough where all words must be equal.
-    last = F.when(F.col("_least") == 1.0, F.size("_words") - F.col("_size")).otherwise(F.size("_words") - F.col("_width"))
-    placed = items.withColumn("_width", width).select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-    start = F.greatest(F.lit(0), F.col("at") + F.col("_width") - window)
-    seed = F.coalesce(*[F.when(F.col("_width") == v, _seed("_words", v)) for v in used])
-    reach = 2 * window - used[0]
-    part = F.slice("_words", start + 1, F.col("at") + window - start)
-    tests = placed.select("_item", seed.alias("seed"), (F.col("at") - start).alias("_lead"), "_size", "_least", part.alias("_part"))
+    items = items.withColumn("_least", F.when(exact, 1.0).otherwise(SHARE))
+    lengths = {row[0] for row in items.select("_size").distinct().collect()}
+    # An item that must be there whole needs one seed only: its first words.
+    whole = {tuple(range(min(n, LONGEST_START))) for n in lengths if n < EXACT_BELOW}
+    used = sorted(whole) + (list(MASKS) if not lengths or max(lengths) >= EXACT_BELOW else [])
+    placed = []
+    for mask in used:
+        span = mask[-1] + 1
+        if mask in MASKS:
+            there = items.where(~exact).select("*", F.explode(F.sequence(F.lit(0), F.size("_words") - span)).alias("at"))
+        else:
+            there = items.where(exact & (F.least("_size", F.lit(LONGEST_START)) == span)).withColumn("at", F.lit(0))
+        start = F.greatest(F.lit(0), F.col("at") + span - WINDOW)
+        part = F.slice("_words", start + 1, F.col("at") + WINDOW - start)
+        placed.append(there.select("_item", _seed("_words", mask).alias("seed"), (F.col("at") - start).alias("_lead"), "_size", "_least", part.alias("_part")))
+    tests = reduce(DataFrame.unionByName, placed)
+    shortest = min(mask[-1] + 1 for mask in used)
+    reach = 2 * WINDOW - shortest
     tests = stage(tests.distinct(), "benchmark-seeds")
     slices = max(1, -(-tests.count() // SLICE_HASHES))
 
-    sources = docs.select(F.col(key).alias("_doc"), word_hashes(F.col(text)).alias("_text")).where(F.size("_text") >= used[0])
-    sources = sources.select("*", F.explode(F.sequence(F.lit(0), F.size("_text") - used[0])).alias("at"))
-    sources = sources.select("*", F.explode(F.array(*[_seed("_text", v) for v in used])).alias("seed"))
+    sources = docs.select(F.col(key).alias("_doc"), word_hashes(F.col(text)).alias("_text")).where(F.size("_text") >= shortest)
+    sources = sources.select("*", F.explode(F.sequence(F.lit(0), F.size("_text") - shortest)).alias("at"))
+    sources = sources.select("*", F.explode(F.array(*[_seed("_text", mask) for mask in used])).alias("seed"))
     hits = None
     for k in range(slices):
         found = sources.join(F.broadcast(tests.where(F.pmod(F.col("seed"), F.lit(slices)) == k)), "seed")
@@ -90,8 +99,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item:
         found = found.select("_doc", "_item", "_size", "_least", start.alias("_start"), F.explode(F.array(F.struct(*[cell.alias(f"_{c}") for c, cell in enumerate(cells)]))).alias("_equal"))
         # Exploded, so that the optimizer does not copy the comparison into every use of its result.
         shares = []
-        for first in range(window - used[0] + 1):
-            bits = ((1 << window) - 1) << first
+        for first in range(WINDOW - shortest + 1):
+            bits = ((1 << WINDOW) - 1) << first
             counts = [F.bit_count(F.col(f"_equal._{c}").bitwiseAND(F.lit(bits >> 60 * c & (1 << 60) - 1).cast("bigint"))) for c in range(len(cells))]
             shares.append(reduce(Column.__add__, counts) / F.col("_size"))
         found = found.select("_doc", "_item", "_least", "_start", F.array(*shares).alias("_shares"))

@@ -137,6 +137,13 @@ def test_leaks_survive_replaced_words(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()) == [3, 4, 6, 7, 8]
 
 
+def test_masks_fit_between_any_replaced_words():
+    for n in range(decontaminate.EXACT_BELOW, decontaminate.WINDOW + 1):
+        placed = [{at + place for place in mask} for mask in decontaminate.MASKS for at in range(n - mask[-1])]
+        for gone in combinations(range(n), n - -(-n * 4 // 5)):
+            assert any(seed.isdisjoint(gone) for seed in placed), (n, gone)
+
+
 def test_no_leak_with_enough_equal_words_is_missed(spark):
     rnd = random.Random(12)
     items = {n: [f"i{n}x{k}" for k in range(n)] for n in (*range(12, 21), 30)}
